@@ -68,24 +68,22 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
 
 
 def append_new(df: DataFrame, path: str, key: Sequence[str], partition_cols: Sequence[str],
-               schema: T.StructType | None = None) -> None:
+               schema: T.StructType | None = None, prune_on: str | None = None) -> None:
     """Append the rows of ``df`` whose key is not in the table yet.
 
     Only the partitions ``df`` touches are read back for the key check: the
-    range of its partition values bounds the scan through partition pruning.
+    range of its ``prune_on`` partition values bounds the scan through
+    partition pruning, so a micro-batch never rereads the whole table.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
-        existing = (read_partitioned(spark, path, schema or df.schema, partition_cols)
-                    if schema is not None else spark.read.parquet(path))
-        first = partition_cols[0] if partition_cols else None
-        if first:
-            bounds = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()
-            if bounds is None or bounds["lo"] is None and bounds["hi"] is None:
-                existing = existing.where(F.col(first).isNull())
-            else:
-                existing = existing.where(F.col(first).isNull()
-                                          | F.col(first).between(bounds["lo"], bounds["hi"]))
+        existing = read_partitioned(spark, path, schema or df.schema, partition_cols)
+        if prune_on:
+            bounds = df.agg(F.min(prune_on).alias("lo"), F.max(prune_on).alias("hi")).first()
+            in_range = F.col(prune_on).isNull()
+            if bounds["lo"] is not None:
+                in_range = in_range | F.col(prune_on).between(bounds["lo"], bounds["hi"])
+            existing = existing.where(in_range)
         df = df.join(existing.select(*key), list(key), "left_anti")
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
@@ -38,7 +39,11 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object:
-            out[c] = s.map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview)) else v)
+            values = s.dropna()
+            if len(values) and all(isinstance(v, datetime.date) for v in values):
+                out[c] = pd.to_datetime(s).astype("datetime64[us]")
+            else:
+                out[c] = s.map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview)) else v)
     return out
 
 
@@ -49,7 +54,8 @@ def _same_column(a: pd.Series, b: pd.Series) -> np.ndarray:
     if pd.api.types.is_float_dtype(a) or pd.api.types.is_float_dtype(b):
         fa = pd.to_numeric(a, errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
         fb = pd.to_numeric(b, errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
-        close = (fa == fb) | (np.abs(fa - fb) <= 1e-9 * np.maximum(np.abs(fa), np.abs(fb)))
+        with np.errstate(invalid="ignore"):
+            close = (fa == fb) | (np.abs(fa - fb) <= 1e-9 * np.maximum(np.abs(fa), np.abs(fb)))
         return both_missing | (~na & ~nb & close)
     eq = np.array([x == y for x, y in zip(a.tolist(), b.tolist())], dtype=bool) \
         if len(a) else np.zeros(0, dtype=bool)
