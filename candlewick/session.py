@@ -35,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from the session's checkpoint directory (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``); every executor must be able to reach it.
+    When neither is set, a folder under the warehouse directory (the shared
+    table location) becomes the checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,8 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    raise RuntimeError(
-        "No shared folder: set spark.checkpoint.dir to a location every executor can reach")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

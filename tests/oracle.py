@@ -75,10 +75,16 @@ def compare(spark_df, sql: str, folder: str, key: list[str]) -> list[str]:
     if got.duplicated(key).any():
         problems.append(f"{int(got.duplicated(key).sum())} duplicate keys in the result")
     k = "__key__"
-    got[k] = [repr(t) for t in got[key].astype(object).where(got[key].notna(), None)
-              .itertuples(index=False, name=None)]
-    want[k] = [repr(t) for t in want[key].astype(object).where(want[key].notna(), None)
-               .itertuples(index=False, name=None)]
+
+    def _plain(v):
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        return v
+
+    for frame in (got, want):
+        frame[k] = [repr(tuple(_plain(v) for v in t)) for t in
+                    frame[key].astype(object).where(frame[key].notna(), None)
+                    .itertuples(index=False, name=None)]
     merged = got.merge(want, on=k, how="outer", suffixes=("_got", "_want"), indicator=True)
     missing = merged.loc[merged["_merge"] == "right_only", k].tolist()
     extra = merged.loc[merged["_merge"] == "left_only", k].tolist()
