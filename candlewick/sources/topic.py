@@ -28,7 +28,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, servers: str | N
         return _from_kafka(spark.read.format("kafka")
                            .option("kafka.bootstrap.servers", servers)
                            .option("subscribe", topic).option("startingOffsets", starting).load())
-    return spark.read.schema(schemas.MESSAGES).parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_topic(spark: SparkSession, path: str | None = None, *, servers: str | None = None,
@@ -56,14 +56,17 @@ def stream_topic(spark: SparkSession, path: str | None = None, *, servers: str |
 
 def write_topic(messages: DataFrame, path: str | None = None, *, servers: str | None = None,
                 topic: str | None = None) -> None:
-    """Append messages (unkeyed) to a topic."""
+    """Append messages (unkeyed) to a topic.
+
+    A message folder keeps the position columns the producer supplies (for
+    example the source's ``topic_partition``/``topic_offset``) and stamps
+    ``broker_time`` when absent; Kafka assigns its own positions.
+    """
     if servers:
         (messages.select("value").write.format("kafka")
          .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
         return
-    cols = [c for c in ("topic_partition", "topic_offset", "broker_time", "value")
-            if c in messages.columns]
-    out = messages.select(*cols)
-    if "broker_time" not in cols:
+    out = messages
+    if "broker_time" not in out.columns:
         out = out.withColumn("broker_time", F.current_timestamp())
-    out.select(*[f.name for f in schemas.MESSAGES.fields]).write.mode("append").parquet(path)
+    out.write.mode("append").parquet(path)
