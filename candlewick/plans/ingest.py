@@ -16,23 +16,15 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick import schemas
 from candlewick.operators import quality as Q
-from candlewick.operators.trades import (POSITION, TRADE_COLUMNS, distinct_deliveries,
-                                         is_valid_trade, rejected_trades as reject, stamp)
+from candlewick.operators.trades import (POSITION, distinct_deliveries, is_valid_trade,
+                                         rejected_trades as reject, stamp)
+from candlewick.operators.routing import AUDIT_NAMES, ROUTED_COLUMNS, kept_trades as _kept, route_batches
 from candlewick.session import run_dir
-from candlewick.sinks.tables import DAY, append_new, read_partitioned, with_day
+from candlewick.sinks.tables import DAY
+from candlewick.sinks.trades import read_routed, write_routed
 from candlewick.sources.tables import trade_ticks
 
-AUDIT_NAMES = {"price_range": "price_violations", "allowed_ticker": "ticker_violations"}
-ROUTED_COLUMNS = ["destination", "batch_id", "topic_partition", "topic_offset", "timestamp",
-                  "ticker", "price", "size", "exchange"]
-
-
-def _kept(ticks: DataFrame) -> DataFrame:
-    # Filtering before de-duplication is safe (copies are identical) and
-    # shrinks the shuffle.
-    return distinct_deliveries(ticks.where(is_valid_trade())).select(*TRADE_COLUMNS)
 
 
 def valid_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,37 +106,6 @@ def ticker_violation_report(spark: SparkSession, folder: str) -> DataFrame:
                                    F.countDistinct("batch_id").alias("batches")))
 
 
-def route_batches(ticks: DataFrame, checks: Sequence[Q.Check]) -> DataFrame:
-    """Kept rows with the destination their batch's verdict gives them."""
-    kept = _kept(ticks)
-    verdicts = Q.audit(kept, checks, "batch_id", names=AUDIT_NAMES)
-    return Q.route(kept, verdicts).select(*ROUTED_COLUMNS)
-
-
-def write_routed(routed: DataFrame, root: str) -> None:
-    """Append routed rows to the accepted and dead-letter tables under ``root``.
-
-    Both tables are written by one job: ``root`` is partitioned by destination
-    and UTC day of the event time, so ``root/destination=accepted`` and
-    ``root/destination=dead_letter`` are the two tables.  Rows whose topic
-    position is already stored are skipped, so rerunning a batch adds nothing.
-    """
-    rows = with_day(stamp(routed.select(*ROUTED_COLUMNS)))
-    append_new(rows.select("destination", *schemas.INGESTED_COLUMNS, DAY), root, POSITION,
-               ["destination", DAY], schema=ingested_schema(), prune_on=DAY)
-
-
-def ingested_schema():
-    from pyspark.sql import types as T
-    return T.StructType(list(schemas.INGESTED.fields)
-                        + [T.StructField("destination", T.StringType()),
-                           T.StructField(DAY, T.DateType())])
-
-
-def read_routed(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, root, ingested_schema(), ["destination", DAY])
-
-
 def _ingest(spark: SparkSession, folder: str, checks: Sequence[Q.Check], name: str) -> DataFrame:
     root = f"{run_dir(spark, name)}/trades"
     write_routed(route_batches(trade_ticks(spark, folder), checks), root)

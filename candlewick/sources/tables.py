@@ -45,3 +45,16 @@ def feed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_registry(spark: SparkSession, folder: str) -> DataFrame:
     return _conform(read_table(spark, folder, "schema_registry"), schemas.SCHEMA_REGISTRY)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's files read as a stream: files added to the folder later are picked up.
+
+    Only files named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``
+    belong to the table.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
