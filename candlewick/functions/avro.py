@@ -3,8 +3,8 @@
 Stands in for ``from_avro``/``to_avro`` where the spark-avro package is not on
 the classpath, and adds what those lack for topic audits: whether a payload
 holds one complete record and whether bytes follow it.  The schema JSON is
-read once when the plan is built; decoding and encoding then run inside the
-JVM as ordinary expressions (whole-stage code generation, no Python workers).
+read once when the plan is built.  Encoding runs in the JVM as ordinary
+expressions; decoding runs as a vectorised Arrow UDF (see below).
 
 Supported: records whose fields are ``string``, ``bytes``, ``long``, ``int``,
 ``double``, ``float``, ``boolean`` or ``null``, ``long`` with the
@@ -20,12 +20,21 @@ a union a varint branch index then the branch value.
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The decoder runs on executors; ship this module with the function so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRIMITIVES = {"string", "bytes", "long", "int", "double", "float", "boolean", "null"}
 TIMESTAMP_LOGICAL = {"timestamp-micros", "timestamp-millis"}
 MAX_VARINT_BYTES = 10
@@ -85,140 +94,153 @@ def record_type(fields: list[AvroField]) -> T.StructType:
 
 # ---------------------------------------------------------------- decoding
 #
-# A payload is first turned into an array of its bytes.  One ``aggregate``
-# over the field list then walks the record, producing the offset where each
-# field's value starts (after any union index) and where the record ends.
-# Values are read from those offsets with plain expressions.  Every step
-# refers to the previous one through a column, so plans stay small however
-# many fields a record has.
-
-KIND_CODES = {"null": 0, "boolean": 1, "long": 2, "int": 2, "float": 3, "double": 4,
-              "string": 5, "bytes": 5}
-
-
-def _vlen(b: str, p: str) -> str:
-    """Bytes in the varint at 0-based offset ``p`` of byte array ``b`` (0: none)."""
-    return (f"cast(array_position(transform(slice({b}, {p} + 1, {MAX_VARINT_BYTES}), "
-            f"x -> x < 128), true) AS int)")
-
-
-def _vraw(b: str, p: str, n: str) -> str:
-    return (f"aggregate(slice({b}, {p} + 1, {n}), named_struct('v', 0L, 's', 0), "
-            f"(a, x) -> named_struct('v', a.v | shiftleft(cast(x & 127 AS bigint), a.s), "
-            f"'s', a.s + 7)).v")
-
-
-def _zigzag(raw: str) -> str:
-    return f"(shiftrightunsigned({raw}, 1) ^ (-({raw} & 1L)))"
-
-
-def _varint(b: str, p: str) -> str:
-    """Zig-zag value of the varint at ``p`` (via a one-element transform as a let)."""
-    return (f"element_at(transform(array({_vlen(b, p)}), n -> "
-            f"IF(n = 0, NULL, {_zigzag(_vraw(b, p, 'n'))})), 1)")
-
-
-def _little_endian(b: str, p: str, width: int) -> str:
-    return (f"IF({p} + {width} <= size({b}), aggregate(slice({b}, {p} + 1, {width}), "
-            f"named_struct('v', 0L, 's', 0), (a, x) -> named_struct("
-            f"'v', a.v | shiftleft(cast(x AS bigint), a.s), 's', a.s + 8)).v, NULL)")
-
-
-def _scan_sql(b: str, fields: list[AvroField]) -> str:
-    """SQL walking the record: struct(pos = end offset or null, starts, nulls)."""
-    desc = ", ".join(
-        f"named_struct('k', {KIND_CODES[f.kind]}, 'o', {str(f.optional).lower()}, "
-        f"'ni', {f.null_index})" for f in fields)
-    # u: union index length and value; w: length of the value itself
-    value_len = (
-        "CASE WHEN is_null THEN 0 WHEN d.k = 0 THEN 0 WHEN d.k = 1 THEN 1 "
-        "WHEN d.k = 3 THEN 4 WHEN d.k = 4 THEN 8 "
-        f"WHEN d.k = 2 THEN IF({_vlen(b, 'vp')} = 0, NULL, {_vlen(b, 'vp')}) "
-        f"ELSE element_at(transform(array({_vlen(b, 'vp')}), n -> "
-        f"IF(n = 0, NULL, element_at(transform(array({_zigzag(_vraw(b, 'vp', 'n'))}), "
-        f"l -> IF(l < 0 OR l > size({b}), NULL, n + cast(l AS int))), 1))), 1) END")
-    step = (
-        "(acc, d) -> IF(acc.pos IS NULL, acc, element_at(transform(array(named_struct("
-        f"'il', IF(d.o, {_vlen(b, 'acc.pos')}, 0), "
-        f"'ix', IF(d.o, {_varint(b, 'acc.pos')}, -1L))), u -> "
-        "element_at(transform(array(named_struct("
-        "'vp', acc.pos + u.il, "
-        "'is_null', d.o AND u.ix = d.ni, "
-        "'ok', NOT d.o OR (u.il > 0 AND (u.ix = 0 OR u.ix = 1))"
-        ")), v -> element_at(transform(array(v.vp), vp -> element_at(transform(array(v.is_null), "
-        f"is_null -> element_at(transform(array({value_len}), len -> named_struct("
-        f"'pos', IF(v.ok AND len IS NOT NULL AND vp + len <= size({b}), vp + len, NULL), "
-        "'starts', concat(acc.starts, array(vp)), "
-        "'nulls', concat(acc.nulls, array(is_null)))), 1)), 1)), 1)), 1)), 1))")
-    init = (f"named_struct('pos', IF({b} IS NULL, NULL, 0), "
-            f"'starts', IF({b} IS NULL, NULL, cast(array() AS array<int>)), "
-            f"'nulls', IF({b} IS NULL, NULL, cast(array() AS array<boolean>)))")
-    return f"aggregate(array({desc}), {init}, {step})"
-
-
-def _value_sql(field: AvroField, b: str, payload: str, s: str) -> str:
-    kind = field.kind
-    if kind == "null":
-        return "NULL"
-    if kind == "boolean":
-        return f"try_element_at({b}, {s} + 1) = 1"
-    if kind in ("long", "int"):
-        v = _varint(b, s)
-        if kind == "int":
-            return f"cast({v} AS int)"
-        if field.logical == "timestamp-micros":
-            return f"timestamp_micros({v})"
-        if field.logical == "timestamp-millis":
-            return f"timestamp_millis({v})"
-        return v
-    if kind == "double":
-        bits = _little_endian(b, s, 8)
-        return f"cast(reflect('java.lang.Double', 'longBitsToDouble', {bits}) AS double)"
-    if kind == "float":
-        bits = _little_endian(b, s, 4)
-        signed = f"cast(IF({bits} >= 2147483648L, {bits} - 4294967296L, {bits}) AS int)"
-        return f"cast(reflect('java.lang.Float', 'intBitsToFloat', {signed}) AS float)"
-    data = (f"element_at(transform(array({_vlen(b, s)}), n -> "
-            f"substring({payload}, {s} + n + 1, cast({_zigzag(_vraw(b, s, 'n'))} AS int))), 1)")
-    return f"cast({data} AS string)" if kind == "string" else data
+# Decoding walks variable-length fields whose offsets depend on every field
+# before them, which Catalyst expressions can only state as deeply nested
+# trees or interpreted lambdas.  It therefore runs as an Arrow-batched UDF:
+# each batch of payloads is parsed column-wise with numpy (one vectorised pass
+# per field across all rows of the batch), so the work stays on the executors
+# and no Python runs per row.
+
+def _varints(data: np.ndarray, pos: np.ndarray, end: np.ndarray):
+    """Zig-zag varints at ``pos``: (values, byte counts; 0 where none fits before ``end``)."""
+    idx = pos[:, None] + np.arange(MAX_VARINT_BYTES)
+    inside = idx < end[:, None]
+    b = data[np.minimum(idx, len(data) - 1)].astype(np.uint64)
+    last = (b < 128) & inside
+    found = last.any(axis=1)
+    count = np.where(found, last.argmax(axis=1) + 1, 0)
+    used = np.arange(MAX_VARINT_BYTES)[None, :] < count[:, None]
+    shifts = (7 * np.arange(MAX_VARINT_BYTES, dtype=np.uint64))[None, :]
+    raw = np.bitwise_or.reduce(np.where(used, (b & np.uint64(127)) << shifts, np.uint64(0)), axis=1)
+    value = (raw >> np.uint64(1)) ^ (np.uint64(0) - (raw & np.uint64(1)))
+    return value.view(np.int64), count
+
+
+def _fixed(data: np.ndarray, pos: np.ndarray, width: int, dtype: str) -> np.ndarray:
+    idx = np.minimum(pos[:, None] + np.arange(width), len(data) - 1)
+    return np.ascontiguousarray(data[idx]).view(dtype).reshape(-1)
+
+
+def _arrow_type(field: AvroField) -> pa.DataType:
+    if field.logical in TIMESTAMP_LOGICAL:
+        return pa.timestamp("us", tz="UTC")
+    return {"string": pa.string(), "bytes": pa.binary(), "long": pa.int64(), "int": pa.int32(),
+            "double": pa.float64(), "float": pa.float32(), "boolean": pa.bool_(),
+            "null": pa.null()}[field.kind]
+
+
+def decode_batch(payloads: pa.Array, fields: list[AvroField], skip: int = 0) -> pa.StructArray:
+    """Decode a batch of binary payloads (after ``skip`` header bytes).
+
+    Returns struct<record, complete, exact> per row: the record (null unless
+    complete), whether one whole record was read, and whether nothing followed.
+    """
+    arr = payloads.cast(pa.large_binary())
+    n = len(arr)
+    valid = arr.is_valid().to_numpy(zero_copy_only=False)
+    offsets = np.frombuffer(arr.buffers()[1], dtype=np.int64)[arr.offset:arr.offset + n + 1]
+    body = arr.buffers()[2]
+    raw = np.frombuffer(body, dtype=np.uint8) if body is not None else np.zeros(0, np.uint8)
+    data = np.concatenate([raw, np.zeros(16, np.uint8)])
+    end = offsets[1:].copy()
+    pos = offsets[:-1] + skip
+    ok = valid & (pos <= end)
+    columns = []
+    for field in fields:
+        present = ok.copy()
+        if field.optional:
+            index, used = _varints(data, pos, end)
+            ok &= (used > 0) & ((index == 0) | (index == 1))
+            present = ok & (index != field.null_index)
+            pos = np.where(ok, pos + used, pos)
+        kind = field.kind
+        if kind in ("long", "int"):
+            value, used = _varints(data, pos, end)
+            if kind == "int":
+                present &= (value >= -(2 ** 31)) & (value < 2 ** 31)
+                value = value.astype(np.int32)
+            ok &= ~present | (used > 0)
+            pos = np.where(present, pos + used, pos)
+            col = pa.array(value, mask=~(present & ok))
+            if field.logical == "timestamp-millis":
+                col = pa.array(np.where(present & ok, value, 0) * 1000, mask=~(present & ok))
+            col = col.cast(_arrow_type(field)) if field.logical in TIMESTAMP_LOGICAL else col
+        elif kind in ("double", "float"):
+            width = 8 if kind == "double" else 4
+            ok &= ~present | (pos + width <= end)
+            value = _fixed(data, pos, width, "<f8" if kind == "double" else "<f4")
+            pos = np.where(present & ok, pos + width, pos)
+            col = pa.array(value, mask=~(present & ok))
+        elif kind == "boolean":
+            ok &= ~present | (pos + 1 <= end)
+            value = data[np.minimum(pos, len(data) - 1)] == 1
+            pos = np.where(present & ok, pos + 1, pos)
+            col = pa.array(value, mask=~(present & ok))
+        elif kind in ("string", "bytes"):
+            length, used = _varints(data, pos, end)
+            fits = (used > 0) & (length >= 0) & (pos + used + length <= end)
+            ok &= ~present | fits
+            take = present & ok
+            sizes = np.where(take, length, 0)
+            starts = pos + used
+            out_offsets = np.zeros(n + 1, dtype=np.int64)
+            np.cumsum(sizes, out=out_offsets[1:])
+            gather = np.repeat(starts - out_offsets[:-1], sizes) + np.arange(out_offsets[-1])
+            chunk = data[gather].tobytes()
+            col = pa.Array.from_buffers(
+                pa.large_string() if kind == "string" else pa.large_binary(), n,
+                [_validity_buffer(take), pa.py_buffer(out_offsets.tobytes()),
+                 pa.py_buffer(chunk)])
+            col = col.cast(pa.string() if kind == "string" else pa.binary(), safe=False)
+            pos = np.where(take, starts + length, pos)
+        else:
+            col = pa.nulls(n)
+        columns.append(col)
+    exact = ok & (pos == end)
+    record = pa.StructArray.from_arrays(
+        columns, fields=[pa.field(f.name, _arrow_type(f)) for f in fields],
+        mask=pa.array(~ok))
+    return pa.StructArray.from_arrays(
+        [record, pa.array(ok), pa.array(exact)], names=["record", "complete", "exact"])
+
+
+def _validity_buffer(valid: np.ndarray) -> pa.Buffer:
+    return pa.py_buffer(np.packbits(valid, bitorder="little").tobytes())
+
+
+def _decoder(fields: list[AvroField], skip: int):
+    result = T.StructType([T.StructField("record", record_type(fields)),
+                           T.StructField("complete", T.BooleanType()),
+                           T.StructField("exact", T.BooleanType())])
+
+    def decode_payloads(payloads: pa.Array) -> pa.Array:
+        return decode_batch(payloads, fields, skip)
+
+    return F.arrow_udf(decode_payloads, result)
 
 
 def decode(df: DataFrame, payload: str, schema_json: str, into: str = "record",
            complete: str | None = None, exact: str | None = None,
-           guard: Column | None = None) -> DataFrame:
+           guard: Column | None = None, skip: int = 0) -> DataFrame:
     """Decode the Avro record in ``payload`` into struct column ``into``.
 
     ``into`` is null when the payload is null or does not hold one complete
     record (permissive reading); bytes after a complete record are ignored.
     ``complete`` (if named) gets whether a whole record was read, ``exact``
     whether it was followed by nothing.  ``guard`` limits decoding to the rows
-    where it holds (for example the rows whose header names this schema).
+    where it holds (for example the rows whose header names this schema), and
+    ``skip`` leading bytes (a frame header) are not part of the record.
     """
     fields = parse_record(schema_json)
+    source = F.col(payload) if guard is None else F.when(guard, F.col(payload))
     tmp = f"_avro_{into}"
-    b, scan = f"{tmp}_b", f"{tmp}_scan"
-    chars = f"decode({payload}, 'ISO-8859-1')"
-    as_bytes = (f"IF({payload} IS NULL, NULL, IF(octet_length({payload}) = 0, cast(array() AS array<int>), "
-                f"transform(sequence(1, octet_length({payload})), i -> ascii(substring({chars}, i, 1)))))")
-    out = df.withColumn(b, F.expr(as_bytes) if guard is None else F.when(guard, F.expr(as_bytes)))
-    out = out.withColumn(scan, F.expr(f"IF({b} IS NULL, NULL, {_scan_sql(b, fields)})"))
-    starts = [F.expr(f"try_element_at({scan}.starts, {i + 1})").alias(f"{tmp}_s{i}")
-              for i in range(len(fields))]
-    nulls = [F.expr(f"try_element_at({scan}.nulls, {i + 1})").alias(f"{tmp}_z{i}")
-             for i in range(len(fields))]
-    out = out.select("*", F.expr(f"{scan}.pos").alias(f"{tmp}_end"), *starts, *nulls)
-    values = []
-    for i, field in enumerate(fields):
-        sql = _value_sql(field, b, payload, f"{tmp}_s{i}")
-        values.append(F.when(~F.col(f"{tmp}_z{i}"), F.expr(sql)).alias(field.name))
-    end = F.col(f"{tmp}_end")
-    ok = end.isNotNull()
-    out = out.withColumn(into, F.when(ok, F.struct(*values)))
+    out = df.withColumn(tmp, _decoder(fields, skip)(source))
+    out = out.withColumn(into, F.col(f"{tmp}.record"))
     if complete:
-        out = out.withColumn(complete, F.coalesce(ok, F.lit(False)))
+        out = out.withColumn(complete, F.coalesce(F.col(f"{tmp}.complete"), F.lit(False)))
     if exact:
-        out = out.withColumn(exact, F.coalesce(ok & (end == F.size(F.col(b))), F.lit(False)))
-    return out.drop(*[c for c in out.columns if c.startswith(tmp)])
+        out = out.withColumn(exact, F.coalesce(F.col(f"{tmp}.exact"), F.lit(False)))
+    return out.drop(tmp)
 
 
 # ---------------------------------------------------------------- encoding

@@ -43,8 +43,8 @@ def decode_payload(messages: DataFrame, schema_json: str, into: str = "record",
     Bytes after a complete record are ignored.  PERMISSIVE gives a null record
     for undecodable messages; FAILFAST stops the job at the first one.
     """
-    framed = messages.withColumn("_payload", framing.payload(value))
-    decoded = avro.decode(framed, "_payload", schema_json, into=into, complete="_complete")
+    decoded = avro.decode(messages, value, schema_json, into=into, complete="_complete",
+                          skip=framing.HEADER_BYTES)
     if mode.upper() == "FAILFAST":
         decoded = decoded.withColumn(
             into, F.when(F.col("_complete"), F.col(into)).otherwise(
@@ -52,7 +52,7 @@ def decode_payload(messages: DataFrame, schema_json: str, into: str = "record",
                 .cast(decoded.schema[into].dataType)))
     elif mode.upper() != "PERMISSIVE":
         raise ValueError(f"unknown mode {mode!r}")
-    return decoded.drop("_payload", "_complete")
+    return decoded.drop("_complete")
 
 
 def decode_by_header(messages: DataFrame, schemas: dict[int, str], fields: Sequence[str],
@@ -69,8 +69,8 @@ def decode_by_header(messages: DataFrame, schemas: dict[int, str], fields: Seque
     exact_cols = []
     for sid, text in sorted(schemas.items()):
         guard = (F.col("magic") == 0) & (F.col("schema_id") == sid)
-        out = avro.decode(out, "payload", text, into=f"_rec{sid}", exact=f"_exact{sid}",
-                          guard=guard)
+        out = avro.decode(out, value, text, into=f"_rec{sid}", exact=f"_exact{sid}",
+                          guard=guard, skip=framing.HEADER_BYTES)
         exact_cols.append(F.col(f"_exact{sid}"))
     exact = F.greatest(*exact_cols) if len(exact_cols) > 1 else \
         (exact_cols[0] if exact_cols else F.lit(False))
