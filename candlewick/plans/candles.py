@@ -105,7 +105,9 @@ def candle_replay(spark: SparkSession, folder: str) -> DataFrame:
 def write_candles(candles: DataFrame, path: str) -> None:
     """Write candles partitioned by UTC day of window start and ticker,
     replacing only the partitions covered."""
-    laid_out = with_ticker_part(with_day(candles, "window_start"))
+    # A (day, ticker) partition holds at most one candle per slide, so
+    # clustering on it is free of skew and writes one file per partition.
+    laid_out = with_ticker_part(with_day(candles, "window_start")).repartition(DAY, TICKER_PART)
     replace_partitions(laid_out.select(*schemas.CANDLE_COLUMNS, DAY, TICKER_PART),
                        path, [DAY, TICKER_PART])
 

@@ -112,7 +112,9 @@ def start_candles(trades: DataFrame, table: str, checkpoint: str, trigger: str =
     """
     candles = C.streaming_ohlcv(trades.where(F.col("timestamp").isNotNull()), duration, slide,
                                 watermark_delay, order_by)
-    laid_out = with_ticker_part(with_day(candles, "window_start"))
+    # A (day, ticker) partition holds at most one candle per slide, so
+    # clustering on it is free of skew and writes one file per partition.
+    laid_out = with_ticker_part(with_day(candles, "window_start")).repartition(DAY, TICKER_PART)
     return _file_sink(laid_out, table, checkpoint, trigger, [DAY, TICKER_PART])
 
 
