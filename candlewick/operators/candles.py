@@ -25,6 +25,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.functions.time import floor_to, micros, to_micros
 from candlewick.schemas import CANDLE_COLUMNS
@@ -39,6 +40,38 @@ def _first_last(order_by: Sequence[str], price: str = "price"):
     return F.min(keyed).alias("_first"), F.max(keyed).alias("_last")
 
 
+_BIAS = {T.IntegerType(): (2 ** 31, 10), T.LongType(): (2 ** 63, 20)}
+
+
+def _pane_order_key(rows: DataFrame, order_by: Sequence[str], event_time: str,
+                    pane_size: int) -> Column | None:
+    """Order within a pane packed into one DECIMAL(38,0), when it fits.
+
+    (time offset in the pane, tie-break columns shifted to be non-negative)
+    written as fixed-width decimal digits compares exactly like the tuple, and
+    a decimal aggregation buffer keeps the pane reduction a hash aggregate
+    instead of a sort.  Returns None when the columns do not fit.
+    """
+    if not order_by or order_by[0] != event_time:
+        return None
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    widths, parts = [], []
+    for c in order_by[1:]:
+        if types.get(c) not in _BIAS:
+            return None
+        bias, width = _BIAS[types[c]]
+        widths.append(width)
+        parts.append(F.col(c).cast("decimal(38,0)") + F.lit(str(bias)).cast("decimal(38,0)"))
+    offset_width = len(str(pane_size - 1))
+    if offset_width + sum(widths) > 38:
+        return None
+    us = to_micros(event_time)
+    key = (us - floor_to(us, pane_size)).cast("decimal(38,0)")
+    for part, width in zip(parts, widths):
+        key = key * F.lit(str(10 ** width)).cast("decimal(38,0)") + part
+    return key.cast("decimal(38,0)")
+
+
 def earliest_open_start(watermark_us: Column, duration: str | int, slide: str | int) -> Column:
     """Smallest window start whose window is still open under ``watermark_us``.
 
@@ -78,25 +111,50 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
         # without a further exchange.
         rows = (rows.repartition(key, "_pane")
                 .dropDuplicates([key, "_pane", "_from", *distinct_on]))
-    first, last = _first_last(order_by)
-    panes = rows.groupBy(key, "_pane", "_from").agg(
-        first, last,
-        F.max("price").alias("_high"), F.min("price").alias("_low"),
-        F.sum("size").alias("_volume"))
+    packed = _pane_order_key(rows, order_by, event_time, pane_size)
+    stats = [F.max("price").alias("_high"), F.min("price").alias("_low"),
+             F.sum("size").alias("_volume")]
+    if packed is not None:
+        ordered = F.when(F.col("price").isNotNull(), packed)
+        panes = rows.groupBy(key, "_pane", "_from").agg(
+            F.min_by("price", ordered).alias("_open"), F.max_by("price", ordered).alias("_close"),
+            F.min(ordered).alias("_okey"), F.max(ordered).alias("_ckey"), *stats)
+        if earliest_start is None:
+            # One partial per pane, and panes do not overlap in time: the
+            # earliest pane holding a price opens and the latest closes.
+            priced = F.when(F.col("_open").isNotNull(), F.col("_pane"))
+            first = F.min_by("_open", priced).alias("open")
+            last = F.max_by("_close", priced).alias("close")
+        else:
+            # Late rows split a pane into several partials: order by pane, then
+            # by the packed position within it.
+            first = F.min(F.when(F.col("_open").isNotNull(),
+                                 F.struct("_pane", "_okey", "_open"))).alias("_f")
+            last = F.max(F.when(F.col("_close").isNotNull(),
+                                F.struct("_pane", "_ckey", "_close"))).alias("_l")
+    else:
+        f, l_ = _first_last(order_by)
+        panes = rows.groupBy(key, "_pane", "_from").agg(f, l_, *stats)
+        first, last = F.min("_first").alias("_first"), F.max("_last").alias("_last")
     last_start = floor_to(F.col("_pane"), s)
     windows = (panes.where(F.col("_from") <= last_start)
                .withColumn("_start", F.explode(F.sequence(F.col("_from"), last_start,
                                                           F.lit(s).cast("long")))))
     candles = windows.groupBy(key, "_start").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-        F.max("_high").alias("high"), F.min("_low").alias("low"),
+        first, last, F.max("_high").alias("high"), F.min("_low").alias("low"),
         F.sum("_volume").alias("volume"))
+    if packed is None:
+        open_, close = F.col("_first.p").alias("open"), F.col("_last.p").alias("close")
+    elif earliest_start is None:
+        open_, close = F.col("open"), F.col("close")
+    else:
+        open_, close = F.col("_f._open").alias("open"), F.col("_l._close").alias("close")
     return candles.select(
         F.timestamp_micros(F.col("_start")).alias("window_start"),
         F.timestamp_micros(F.col("_start") + F.lit(d)).alias("window_end"),
         F.col(key).alias("ticker") if key != "ticker" else F.col("ticker"),
-        F.col("_first.p").alias("open"), F.col("high"), F.col("low"),
-        F.col("_last.p").alias("close"), F.col("volume").cast("long").alias("volume"))
+        open_, F.col("high"), F.col("low"), close,
+        F.col("volume").cast("long").alias("volume"))
 
 
 def closed_by(candles: DataFrame, watermark: Column) -> DataFrame:
