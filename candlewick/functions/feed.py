@@ -21,15 +21,14 @@ def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
+def _decimal_text(v: Column) -> Column:
+    """Text of a decimal number given as a JSON string or number, else null.
 
-
-def _decimal_text(v: Column, t: Column) -> Column:
-    """Text of a decimal number given as a JSON string or number, else null."""
+    A JSON number renders as decimal text, so one pattern check covers both
+    forms; booleans, objects and arrays render as text that fails it.
+    """
     text = F.try_variant_get(v, "$", "string")
-    return (F.when(t == "STRING", F.when(text.rlike(DECIMAL_TEXT), text))
-            .when(_is_number(t), text))
+    return F.when(text.rlike(DECIMAL_TEXT), text)
 
 
 def parse_trade(value: Column | str) -> Column:
@@ -42,8 +41,8 @@ def parse_trade(value: Column | str) -> Column:
     text = F.col(value) if isinstance(value, str) else value
     v = F.try_parse_json(text)
     vs, vp, vq, ve = (F.variant_get(v, f"$.{k}", "variant") for k in ("s", "p", "q", "E"))
-    ts_, tp, tq, te = _type(vs), _type(vp), _type(vq), _type(ve)
-    p_text, q_text = _decimal_text(vp, tp), _decimal_text(vq, tq)
+    ts_, te = _type(vs), _type(ve)
+    p_text, q_text = _decimal_text(vp), _decimal_text(vq)
     price = p_text.try_cast("double")
     exact = q_text.try_cast("decimal(38,9)").try_cast("long")
     size = F.coalesce(exact, q_text.try_cast("double").try_cast("long"))
