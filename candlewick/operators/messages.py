@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import avro
 from candlewick.functions import framing
+from candlewick.operators.trades import project_trades
 
 FRAME = ["magic", "schema_id", "payload"]
 
@@ -55,6 +56,12 @@ def decode_payload(messages: DataFrame, schema_json: str, into: str = "record",
     return decoded.drop("_complete")
 
 
+def decode_trades(messages: DataFrame, schema_json: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """Trade columns decoded with one schema, keeping the topic position."""
+    return project_trades(decode_payload(messages, schema_json, mode=mode),
+                          keep=["topic_partition", "topic_offset"])
+
+
 def decode_by_header(messages: DataFrame, schemas: dict[int, str], fields: Sequence[str],
                      value: str = "value") -> DataFrame:
     """Decode each message with the schema its header names; explain failures.

@@ -23,16 +23,18 @@ def distinct_deliveries(df: DataFrame, key: list[str] | None = None) -> DataFram
 
 def project_trades(decoded: DataFrame, record: str = "record",
                    keep: list[str] | None = None, with_exchange: bool = True) -> DataFrame:
-    """Flatten a decoded trade struct into typed trade columns."""
+    """Flatten a decoded trade struct into typed trade columns, in wire order.
+
+    Price is cast to double and size to long whatever the record declares;
+    the candle job can leave the exchange out.
+    """
     cols = [F.col(c) for c in (keep or [])]
-    cols += [
-        F.col(f"{record}.timestamp").alias("timestamp"),
-        F.col(f"{record}.ticker").alias("ticker"),
-        F.col(f"{record}.price").cast("double").alias("price"),
-        F.col(f"{record}.size").cast("long").alias("size"),
-    ]
+    cols += [F.col(f"{record}.ticker").alias("ticker"),
+             F.col(f"{record}.price").cast("double").alias("price"),
+             F.col(f"{record}.size").cast("long").alias("size")]
     if with_exchange:
         cols.append(F.col(f"{record}.exchange").alias("exchange"))
+    cols.append(F.col(f"{record}.timestamp").alias("timestamp"))
     return decoded.select(*cols)
 
 

@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick import schemas
 from candlewick.operators import candles as C
 from candlewick.operators import watermark as WM
 from candlewick.operators.trades import POSITION, valid_trades
 from candlewick.session import run_dir
-from candlewick.sinks.tables import (DAY, TICKER_PART, read_partitioned, replace_partitions,
-                                     with_day, with_ticker_part)
+from candlewick.sinks.candles import read_candles, write_candles
 from candlewick.sources.tables import trade_ticks
 
 ARRIVAL_ORDER = ("arrival_time", "topic_partition", "topic_offset")
@@ -102,21 +100,6 @@ def candle_replay(spark: SparkSession, folder: str) -> DataFrame:
     return C.closed_by(candles, F.timestamp_micros(WM.final_watermark_us(ticks)))
 
 
-def write_candles(candles: DataFrame, path: str) -> None:
-    """Write candles partitioned by UTC day of window start and ticker,
-    replacing only the partitions covered."""
-    # A (day, ticker) partition holds at most one candle per slide, so
-    # clustering on it is free of skew and writes one file per partition.
-    laid_out = with_ticker_part(with_day(candles, "window_start")).repartition(DAY, TICKER_PART)
-    replace_partitions(laid_out.select(*schemas.CANDLE_COLUMNS, DAY, TICKER_PART),
-                       path, [DAY, TICKER_PART])
-
-
-def read_candles(spark: SparkSession, path: str) -> DataFrame:
-    return (read_partitioned(spark, path, schemas.CANDLE, [DAY, TICKER_PART])
-            .select(*schemas.CANDLE_COLUMNS))
-
-
 def candle_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the candle table in batch from every delivered trade and return it."""
     path = f"{run_dir(spark, 'candle_backfill')}/market_candles"

@@ -45,16 +45,10 @@ def frame_header_audit(spark: SparkSession, folder: str) -> DataFrame:
     return M.header_counts(trade_messages(spark, folder), schema_registry(spark, folder))
 
 
-def decoded_trades(messages: DataFrame, schema_json: str, mode: str = "PERMISSIVE") -> DataFrame:
-    return (M.decode_payload(messages, schema_json, mode=mode)
-            .select("topic_partition", "topic_offset",
-                    *[F.col(f"record.{f}").alias(f) for f in schemas.TRADE_FIELDS]))
-
-
 def trade_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Trade messages decoded with the start-up schema (id 1), permissively."""
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
-    return decoded_trades(trade_messages(spark, folder), text)
+    return M.decode_trades(trade_messages(spark, folder), text)
 
 
 def _by_header(spark: SparkSession, folder: str, messages: DataFrame, subject: str,
@@ -97,7 +91,7 @@ def trade_encode(spark: SparkSession, folder: str) -> DataFrame:
 def wire_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Trades encoded to framed messages and decoded again."""
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
-    return decoded_trades(trade_encode(spark, folder), text)
+    return M.decode_trades(trade_encode(spark, folder), text)
 
 
 def trade_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from candlewick import schemas
 from candlewick.operators import feed as FD
-from candlewick.plans.candles import read_candles
+from candlewick.sinks.candles import read_candles
 from candlewick.plans.messages import (SENTIMENT_FIELDS, SENTIMENT_SCHEMA_ID, TRADE_SCHEMA_ID)
 from candlewick.session import run_dir
 from candlewick.sinks.tables import DAY, read_partitioned

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from candlewick import schemas
 from candlewick.operators.routing import ROUTED_COLUMNS
 from candlewick.operators.trades import POSITION, stamp
-from candlewick.sinks.tables import DAY, append_new, read_partitioned, with_day
+from candlewick.sinks.tables import DAY, append_new, read_partitioned, register_table, with_day
 
 
 def write_routed(routed: DataFrame, root: str) -> None:
@@ -34,3 +34,16 @@ def read_routed(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, root, ingested_schema(), ["destination", DAY])
 
 
+
+
+def register_trade_tables(spark: SparkSession, root: str,
+                          accepted: str = "raw_zone.market_trades",
+                          dead_letter: str = "raw_zone.dead_letter_trades") -> None:
+    """Create the accepted and dead-letter catalog tables over ``root`` if absent.
+
+    Both are partitioned by UTC day of the event time; their namespace is
+    created too.  Call ``refresh_table`` after writes to see new partitions.
+    """
+    schema = T.StructType(list(schemas.INGESTED.fields) + [T.StructField(DAY, T.DateType())])
+    for name, destination in ((accepted, "accepted"), (dead_letter, "dead_letter")):
+        register_table(spark, name, schema, [DAY], f"{root.rstrip('/')}/destination={destination}")

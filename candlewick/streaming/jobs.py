@@ -25,8 +25,9 @@ from candlewick.operators import messages as M
 from candlewick.operators import quality as Q
 from candlewick.operators.trades import POSITION, TRADE_COLUMNS, distinct_deliveries, is_valid_trade
 from candlewick.operators.routing import route_batches
-from candlewick.sinks.tables import DAY, TICKER_PART, append_new, with_day, with_ticker_part
-from candlewick.sinks.trades import write_routed
+from candlewick.sinks.candles import candle_layout, register_candle_table
+from candlewick.sinks.tables import DAY, TICKER_PART, append_new, with_day
+from candlewick.sinks.trades import register_trade_tables, write_routed
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "10 seconds"
@@ -59,9 +60,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str,
 
 def decoded_trade_stream(messages: DataFrame, schema_json: str, mode: str = "PERMISSIVE") -> DataFrame:
     """Trade columns decoded from a topic stream, keeping the topic position."""
-    return (M.decode_payload(messages, schema_json, mode=mode)
-            .select("topic_partition", "topic_offset",
-                    *[F.col(f"record.{f}").alias(f) for f in schemas.TRADE_FIELDS]))
+    return M.decode_trades(messages, schema_json, mode)
 
 
 def start_decode(messages: DataFrame, schema_json: str, fields: Sequence[str], sink: str,
@@ -105,17 +104,19 @@ def start_feed_publish(feed: DataFrame, schema_json: str, schema_id: int, topic:
 def start_candles(trades: DataFrame, table: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
                   duration: str = "1 minute", slide: str = "10 seconds",
                   watermark_delay: str = "2 minutes",
-                  order_by: Sequence[str] = C.DEFAULT_ORDER) -> StreamingQuery:
+                  order_by: Sequence[str] = C.DEFAULT_ORDER,
+                  table_name: str | None = None) -> StreamingQuery:
     """Append each candle once, when the watermark closes its window.
 
-    The table is partitioned by UTC day of window start and ticker.
+    The table is partitioned by UTC day of window start and ticker;
+    ``table_name`` (for example ``cleaned_zone.market_candles``) also creates
+    a catalog table over it if absent.
     """
+    if table_name:
+        register_candle_table(trades.sparkSession, table, table_name)
     candles = C.streaming_ohlcv(trades.where(F.col("timestamp").isNotNull()), duration, slide,
                                 watermark_delay, order_by)
-    # A (day, ticker) partition holds at most one candle per slide, so
-    # clustering on it is free of skew and writes one file per partition.
-    laid_out = with_ticker_part(with_day(candles, "window_start")).repartition(DAY, TICKER_PART)
-    return _file_sink(laid_out, table, checkpoint, trigger, [DAY, TICKER_PART])
+    return _file_sink(candle_layout(candles), table, checkpoint, trigger, [DAY, TICKER_PART])
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, root: str, checks: Sequence[Q.Check],
@@ -147,8 +148,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, checks: Sequence[Q.
 
 def start_ingest(trades: DataFrame, root: str, checkpoint: str,
                  checks: Sequence[Q.Check] | None = None, trigger: str = DEFAULT_TRIGGER,
-                 audit_log: str | None = None) -> StreamingQuery:
-    """Validated ingest: each micro-batch goes whole to the accepted or dead-letter table."""
+                 audit_log: str | None = None,
+                 table_names: tuple[str, str] | None = None) -> StreamingQuery:
+    """Validated ingest: each micro-batch goes whole to the accepted or dead-letter table.
+
+    ``table_names`` (accepted, dead-letter), for example
+    ``("raw_zone.market_trades", "raw_zone.dead_letter_trades")``, also
+    creates catalog tables over the two folders if absent.
+    """
+    if table_names:
+        register_trade_tables(trades.sparkSession, root, *table_names)
     suite = Q.default_suite() if checks is None else list(checks)
     writer = (trades.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: ingest_batch(df, epoch, root, suite, audit_log)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.plans import candles as P
+from candlewick.sinks import candles as SC
 from tests.oracle import compare, reference_sql
 
 CANDLE_KEY = ["window_start", "ticker"]
@@ -87,7 +88,7 @@ def test_streaming_candles_late_data_and_restart(spark, tmp_path):
         _trades(spark, rows).coalesce(1).write.parquet(f"{src}/step{i}")
         stream = spark.readStream.schema(schema).parquet(f"{src}/step*")
         J.drain(J.start_candles(stream, table, ck, J.AVAILABLE_NOW))
-    got = P.read_candles(spark, table).orderBy("window_start").collect()
+    got = SC.read_candles(spark, table).orderBy("window_start").collect()
     base = dt.datetime(2024, 1, 1)
     starts = [int((r.window_start.replace(tzinfo=None) - base).total_seconds()) for r in got]
     assert starts == [-50, -40, -30, -20, -10, 0, 10, 20, 30, 40, 50, 60,

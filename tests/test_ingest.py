@@ -85,3 +85,18 @@ def test_replayed_copies_count_once(spark, sf_odd):
 def test_stamp_is_one_value_per_run(spark, sf_small):
     stamped = P.ingest_stamp(spark, sf_small)
     assert stamped.select("processed_at").distinct().count() == 1
+
+
+def test_catalog_tables_over_written_data(spark, tmp_path):
+    from candlewick.sinks.tables import refresh_table
+    from candlewick.sinks.trades import register_trade_tables
+    root = str(tmp_path / "trades")
+    rows = [(1, 0, "BTCUSDT", 1.0, 1), (2, 1, "nope", 1.0, 1), (2, 2, "ETHUSDT", 1.0, 1)]
+    write_routed(route_batches(_batch(spark, rows), Q.default_suite()), root)
+    register_trade_tables(spark, root, "zone_test.accepted_trades", "zone_test.dead_letter_trades")
+    register_trade_tables(spark, root, "zone_test.accepted_trades", "zone_test.dead_letter_trades")
+    for name in ("zone_test.accepted_trades", "zone_test.dead_letter_trades"):
+        refresh_table(spark, name)
+    assert spark.table("zone_test.accepted_trades").count() == 1
+    assert spark.table("zone_test.dead_letter_trades").count() == 2
+    assert spark.table("zone_test.accepted_trades").columns[-1] == "day"

@@ -8,6 +8,7 @@ from candlewick.plans import feed as FP
 from candlewick.plans import ingest as IP
 from candlewick.plans import messages as MP
 from candlewick.plans import streams as S
+from candlewick.sinks import candles as SC
 from candlewick.streaming import jobs as J
 
 
@@ -84,9 +85,9 @@ def test_end_to_end_produces_candles(spark, sf_small):
 def test_candle_backfill_rerun_is_unchanged(spark, tmp_path, sf_small):
     path = str(tmp_path / "candles")
     candles = CP.ohlcv_sliding(spark, sf_small)
-    CP.write_candles(candles, path)
-    first = CP.read_candles(spark, path).collect()
-    CP.write_candles(candles, path)
-    second = CP.read_candles(spark, path)
+    SC.write_candles(candles, path)
+    first = SC.read_candles(spark, path).collect()
+    SC.write_candles(candles, path)
+    second = SC.read_candles(spark, path)
     assert second.count() == len(first)
     _same(second, candles, ["window_start", "ticker"])
