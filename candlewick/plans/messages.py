@@ -83,15 +83,20 @@ def encodable_trades(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
 
 def trade_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """Framed Avro message for every delivered trade with all five fields."""
-    good, _ = encodable_trades(spark, folder)
+    """Framed Avro message for every delivered trade with all five fields.
+
+    Rows with a missing field are written to a quarantine table instead.
+    """
+    good, bad = encodable_trades(spark, folder)
+    bad.write.mode("errorifexists").parquet(f"{run_dir(spark, 'trade_encode')}/quarantine")
     return good.select("topic_partition", "topic_offset", "value")
 
 
 def wire_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Trades encoded to framed messages and decoded again."""
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
-    return M.decode_trades(trade_encode(spark, folder), text)
+    good, _ = encodable_trades(spark, folder)
+    return M.decode_trades(good.select("topic_partition", "topic_offset", "value"), text)
 
 
 def trade_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,16 @@ def trade_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_routed(spark, f"{base}/trades").select(*ROUTED_COLUMNS, "processed_at")
 
 
+def ingest_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch report of the streaming ingest: rows delivered, kept, violations, verdict."""
+    base = run_dir(spark, "ingest_audit_log")
+    J.drain(J.start_ingest(_trade_stream(spark, folder), f"{base}/trades", f"{base}/checkpoint",
+                           trigger=RUN, audit_log=f"{base}/audit_log"))
+    return (spark.read.parquet(f"{base}/audit_log")
+            .select(F.col("batch_id").cast("long"), "delivered", "n_rows", "price_violations",
+                    "ticker_violations", "success"))
+
+
 def feed_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Feed to topic, topic to the trade tables, topic to the candle table; returns candles."""
     base = run_dir(spark, "feed_end_to_end")

@@ -37,8 +37,8 @@ def stream_topic(spark: SparkSession, path: str | None = None, *, servers: str |
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Messages as they arrive (streaming read), from the earliest or latest offsets.
 
-    For a message folder, ``starting='latest'`` skips the files present when
-    the query first starts; a restart resumes from the checkpoint either way.
+    A message folder is always read from its first file (a file stream has no
+    "latest" position); a restart resumes from the checkpoint either way.
     """
     if servers:
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -46,11 +46,11 @@ def stream_topic(spark: SparkSession, path: str | None = None, *, servers: str |
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return _from_kafka(reader.load())
+    if starting != "earliest":
+        raise ValueError("a message folder can only be read from the earliest offset")
     reader = spark.readStream.schema(schemas.MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if starting == "latest":
-        reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
     return reader.parquet(path)
 
 

@@ -24,7 +24,7 @@ from candlewick.operators import feed as FD
 from candlewick.operators import messages as M
 from candlewick.operators import quality as Q
 from candlewick.operators.trades import POSITION, TRADE_COLUMNS, distinct_deliveries, is_valid_trade
-from candlewick.operators.routing import route_batches
+from candlewick.operators.routing import AUDIT_NAMES, route_batches
 from candlewick.sinks.candles import candle_layout, register_candle_table
 from candlewick.sinks.tables import DAY, TICKER_PART, append_new, with_day
 from candlewick.sinks.trades import register_trade_tables, write_routed
@@ -137,7 +137,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, checks: Sequence[Q.
         write_routed(routed, root)
         if audit_log:
             counts = Q.audit(distinct_deliveries(batch), checks, "batch_id",
-                             counted=F.coalesce(is_valid_trade(), F.lit(False)))
+                             counted=F.coalesce(is_valid_trade(), F.lit(False)),
+                             names=AUDIT_NAMES)
             delivered = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("delivered"))
             (counts.join(delivered, "batch_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

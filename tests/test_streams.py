@@ -91,3 +91,11 @@ def test_candle_backfill_rerun_is_unchanged(spark, tmp_path, sf_small):
     second = SC.read_candles(spark, path)
     assert second.count() == len(first)
     _same(second, candles, ["window_start", "ticker"])
+
+
+def test_ingest_audit_log_reconciles(spark, sf_small):
+    log = S.ingest_audit_log(spark, sf_small).collect()
+    assert log
+    for r in log:
+        assert r.n_rows <= r.delivered
+        assert r.success == (r.price_violations + r.ticker_violations == 0)
