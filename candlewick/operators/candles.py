@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.time import floor_to, micros, to_micros
+from candlewick.operators.trades import distinct_deliveries
 from candlewick.schemas import CANDLE_COLUMNS
 
 DEFAULT_ORDER = ("timestamp", "topic_partition", "topic_offset")
@@ -90,8 +91,7 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
 
     Windows are [start, start + duration) with start a multiple of ``slide``
     since the epoch.  ``distinct_on`` names the columns identifying a row, so
-    replayed copies count once; they are removed inside the pane shuffle rather
-    than by a shuffle of their own.  ``earliest_start`` (a column in epoch
+    replayed copies count once.  ``earliest_start`` (a column in epoch
     microseconds) drops a row from every window starting before it, which is
     how a watermark treats a late trade.
     """
@@ -106,11 +106,10 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
             .withColumn("_pane", pane)
             .withColumn("_from", first_start))
     if distinct_on:
-        # Copies share every column, hence the same (key, pane): partitioning
-        # on those lets both the de-duplication and the pane reduction run
-        # without a further exchange.
-        rows = (rows.repartition(key, "_pane")
-                .dropDuplicates([key, "_pane", "_from", *distinct_on]))
+        # Replayed copies are removed on their (near unique) position first;
+        # the pane reduction then aggregates map-side before its own exchange,
+        # so a hot ticker in a busy pane never lands whole on one task.
+        rows = distinct_deliveries(rows, list(distinct_on))
     packed = _pane_order_key(rows, order_by, event_time, pane_size)
     stats = [F.max("price").alias("_high"), F.min("price").alias("_low"),
              F.sum("size").alias("_volume")]

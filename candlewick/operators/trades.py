@@ -16,9 +16,12 @@ TRADE_COLUMNS = ["batch_id", "topic_partition", "topic_offset", "timestamp", "ti
 def distinct_deliveries(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per topic position: replayed copies count once.
 
-    Shuffles on the position, which is close to unique, so no key is hot.
+    Shuffles on the position, which is close to unique, so no key is hot;
+    copies within a task are merged before the shuffle.
     """
-    return df.dropDuplicates(key or POSITION)
+    keys = list(key or POSITION)
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in df.columns if c not in keys]) \
+        .select(*df.columns)
 
 
 def project_trades(decoded: DataFrame, record: str = "record",
