@@ -105,11 +105,14 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
     rows = (trades.where(F.col(event_time).isNotNull())
             .withColumn("_pane", pane)
             .withColumn("_from", first_start))
+    needed = dict.fromkeys([key, event_time, "price", "size", *order_by, *(distinct_on or []),
+                            "_pane", "_from"])
+    rows = rows.select(*needed)
     if distinct_on:
         # Replayed copies are removed on their (near unique) position first;
         # the pane reduction then aggregates map-side before its own exchange,
         # so a hot ticker in a busy pane never lands whole on one task.
-        rows = distinct_deliveries(rows, list(distinct_on))
+        rows = distinct_deliveries(rows)
     packed = _pane_order_key(rows, order_by, event_time, pane_size)
     stats = [F.max("price").alias("_high"), F.min("price").alias("_low"),
              F.sum("size").alias("_volume")]

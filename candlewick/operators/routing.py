@@ -20,13 +20,15 @@ def kept_trades(ticks: DataFrame) -> DataFrame:
     Filtering before de-duplication is safe (copies are identical) and
     shrinks the shuffle.
     """
-    return distinct_deliveries(ticks.where(is_valid_trade())).select(*TRADE_COLUMNS)
+    return distinct_deliveries(ticks.where(is_valid_trade()).select(*TRADE_COLUMNS))
 
 
 def route_batches(ticks: DataFrame, checks: Sequence[Q.Check]) -> DataFrame:
     """Kept rows with the destination their batch's verdict gives them."""
     kept = kept_trades(ticks)
-    verdicts = Q.audit(kept, checks, "batch_id", names=AUDIT_NAMES)
+    # Copies cannot change a verdict, so the audit reads the filtered rows
+    # as delivered and reduces them map-side, without the de-duplication.
+    verdicts = Q.audit(ticks.where(is_valid_trade()), checks, "batch_id", names=AUDIT_NAMES)
     return Q.route(kept, verdicts).select(*ROUTED_COLUMNS)
 
 

@@ -13,15 +13,25 @@ TRADE_COLUMNS = ["batch_id", "topic_partition", "topic_offset", "timestamp", "ti
                  "price", "size", "exchange"]
 
 
-def distinct_deliveries(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_deliveries(df: DataFrame) -> DataFrame:
     """One row per topic position: replayed copies count once.
 
-    Shuffles on the position, which is close to unique, so no key is hot;
-    copies within a task are merged before the shuffle.
+    Rows at one position are exact copies, so this is ``distinct`` over the
+    columns at hand: a hash aggregate that merges copies map-side and shuffles
+    on a hash of the whole row, so no key is hot.
     """
-    keys = list(key or POSITION)
-    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in df.columns if c not in keys]) \
-        .select(*df.columns)
+    return df.distinct()
+
+
+def first_per_position(df: DataFrame) -> DataFrame:
+    """One row per topic position, values kept bit for bit.
+
+    Grouping keys are normalised (-0.0 becomes 0.0), so where values must
+    survive exactly, as when re-encoding trades, copies are collapsed by
+    position instead of by value.
+    """
+    others = [F.first(c).alias(c) for c in df.columns if c not in POSITION]
+    return df.groupBy(*POSITION).agg(*others).select(*df.columns)
 
 
 def project_trades(decoded: DataFrame, record: str = "record",

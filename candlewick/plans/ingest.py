@@ -34,8 +34,8 @@ def valid_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct deliveries the ingest filter drops, with the first failed condition."""
-    return (distinct_deliveries(reject(trade_ticks(spark, folder)))
-            .select("batch_id", "topic_partition", "topic_offset", "reason"))
+    return distinct_deliveries(reject(trade_ticks(spark, folder))
+                               .select("batch_id", "topic_partition", "topic_offset", "reason"))
 
 
 def check_price_range(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candlewick import schemas
 from candlewick.operators import candles as C
 from candlewick.operators import messages as M
-from candlewick.operators.trades import POSITION, distinct_deliveries
+from candlewick.operators.trades import POSITION, first_per_position
 from candlewick.session import run_dir
 from candlewick.sources import registry as R
 from candlewick.sources.tables import (schema_registry, sentiment_messages, trade_messages,
@@ -78,7 +78,7 @@ def decode_by_schema_id(spark: SparkSession, folder: str) -> DataFrame:
 def encodable_trades(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Distinct delivered trades as framed schema-1 messages, and the rows left out."""
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
-    ticks = distinct_deliveries(trade_ticks(spark, folder))
+    ticks = first_per_position(trade_ticks(spark, folder))
     return M.encode_records(ticks, text, TRADE_SCHEMA_ID)
 
 

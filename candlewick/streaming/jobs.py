@@ -167,7 +167,7 @@ def start_ingest(trades: DataFrame, root: str, checkpoint: str,
 
 def keep_valid_batch(batch: DataFrame, sink: str) -> None:
     """Append the distinct valid trades of a micro-batch not stored yet."""
-    kept = distinct_deliveries(batch.where(is_valid_trade())).select(*TRADE_COLUMNS)
+    kept = distinct_deliveries(batch.where(is_valid_trade()).select(*TRADE_COLUMNS))
     append_new(with_day(kept), sink, POSITION, [DAY],
                schema=with_day(kept).schema, prune_on=DAY)
 
