@@ -18,6 +18,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "8g")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="candlewick-warehouse-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
