@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 from candlewick.functions.time import floor_to, micros, to_micros
 from candlewick.operators.trades import distinct_deliveries
-from candlewick.schemas import CANDLE_COLUMNS
 
 DEFAULT_ORDER = ("timestamp", "topic_partition", "topic_offset")
 
@@ -202,5 +201,4 @@ def streaming_ohlcv(trades: DataFrame, duration: str = "1 minute", slide: str =
         F.col("_last.p").alias("close"), F.col("volume").cast("long").alias("volume"))
 
 
-__all__ = ["ohlcv", "closed_by", "anomalies", "streaming_ohlcv", "earliest_open_start",
-           "CANDLE_COLUMNS"]
+__all__ = ["ohlcv", "closed_by", "anomalies", "streaming_ohlcv", "earliest_open_start"]

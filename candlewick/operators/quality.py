@@ -14,7 +14,6 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.trades import is_valid_trade
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,3 @@ def route(rows: DataFrame, verdicts: DataFrame, by: str = "batch_id",
             .withColumn("destination",
                         F.when(F.col("success"), F.lit(accepted)).otherwise(F.lit(dead_letter)))
             .drop("success"))
-
-
-def ingest_filter() -> Column:
-    return is_valid_trade()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators import watermark as WM
-from candlewick.operators.trades import POSITION, valid_trades
+from candlewick.operators.trades import POSITION, distinct_deliveries, valid_trades
 from candlewick.session import run_dir
 from candlewick.sinks.candles import read_candles, write_candles
 from candlewick.sources.tables import trade_ticks
@@ -76,8 +76,9 @@ def _with_watermark_before(ticks: DataFrame) -> DataFrame:
 def late_trade_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Trades the streaming candle job loses as late, in some or all of their windows."""
     ticks = trade_ticks(spark, folder)
-    trades = (ticks.where(F.col("timestamp").isNotNull())
-              .dropDuplicates(POSITION))
+    trades = distinct_deliveries(
+        ticks.where(F.col("timestamp").isNotNull())
+        .select("topic_partition", "topic_offset", "batch_id", "ticker", "timestamp"))
     lost = WM.windows_lost("timestamp", "wm_before_us")
     return (_with_watermark_before(trades)
             .withColumn("windows_lost", lost)

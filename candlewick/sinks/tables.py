@@ -108,8 +108,3 @@ def refresh_table(spark: SparkSession, name: str) -> None:
     """Make partitions written by path visible through the catalog name."""
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
-
-
-def write_once(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
-    """Write a fresh table (fails if the folder exists)."""
-    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)

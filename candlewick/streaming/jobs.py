@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlewick import schemas
 from candlewick.operators import candles as C
 from candlewick.operators import feed as FD
 from candlewick.operators import messages as M
