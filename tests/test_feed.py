@@ -9,6 +9,7 @@ import pytest
 from candlewick.operators import feed as FD
 from candlewick.plans import feed as P
 from tests.avro_reference import read_record
+from tests.oracle import compare, reference_sql
 
 NUM = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
 
@@ -105,3 +106,11 @@ def test_zero_size_trades_add_up(spark, sf_small):
     total = P.feed_normalize(spark, sf_small).count()
     assert sum(r.trades for r in rows) == total
     assert all(r.zero_size <= r.trades and r.lost_quantity >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("name,key", [("feed_normalize", ["conn_id", "recv_seq"]),
+                                      ("feed_parse_errors", ["conn_id", "recv_seq"]),
+                                      ("feed_zero_size_trades", ["ticker"]),
+                                      ("feed_to_candles", ["window_start", "ticker"])])
+def test_feed_jobs_match_reference_sql(spark, sf_odd, name, key):
+    assert compare(getattr(P, name)(spark, sf_odd), reference_sql(name), sf_odd, key) == []
