@@ -87,7 +87,7 @@ INGESTED = T.StructType([
     T.StructField("processed_at", T.TimestampType()),
 ])
 
-# The reference schemas as registered under the trade and sentiment subjects.
+# The trade and sentiment schemas as registered under their subjects.
 TRADE_SCHEMA_JSON = (
     '{"type":"record","name":"Trade","fields":['
     '{"name":"ticker","type":"string"},{"name":"price","type":"double"},'

@@ -15,7 +15,7 @@ TABLES = ["trade_ticks", "trade_messages", "sentiment_messages", "feed_messages"
           "schema_registry"]
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import candles as C
 from candlewick.plans import candles as P
 from candlewick.sinks import candles as SC
-from tests.oracle import compare, reference_sql
+from tests.oracle import compare, duckdb_sql
 
 CANDLE_KEY = ["window_start", "ticker"]
 QUERIES = ["ohlcv_sliding", "ohlcv_tumbling", "ohlcv_five_minute", "ohlcv_arrival_order",
@@ -15,19 +15,19 @@ QUERIES = ["ohlcv_sliding", "ohlcv_tumbling", "ohlcv_five_minute", "ohlcv_arriva
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_candles_match_reference_sql(spark, sf_odd, name):
-    assert compare(getattr(P, name)(spark, sf_odd), reference_sql(name), sf_odd, CANDLE_KEY) == []
+def test_candles_match_duckdb_sql(spark, sf_odd, name):
+    assert compare(getattr(P, name)(spark, sf_odd), duckdb_sql(name), sf_odd, CANDLE_KEY) == []
 
 
 @pytest.mark.parametrize("name,key", [("watermark_progress", ["batch_id"]),
                                       ("late_trade_drops", ["topic_partition", "topic_offset"])])
-def test_watermarks_match_reference_sql(spark, sf_odd, name, key):
-    assert compare(getattr(P, name)(spark, sf_odd), reference_sql(name), sf_odd, key) == []
+def test_watermarks_match_duckdb_sql(spark, sf_odd, name, key):
+    assert compare(getattr(P, name)(spark, sf_odd), duckdb_sql(name), sf_odd, key) == []
 
 
 def test_sliding_candles_on_smallest_scale(spark, sf_small):
     got = P.ohlcv_sliding(spark, sf_small)
-    assert compare(got, reference_sql("ohlcv_sliding"), sf_small, CANDLE_KEY) == []
+    assert compare(got, duckdb_sql("ohlcv_sliding"), sf_small, CANDLE_KEY) == []
 
 
 def test_candle_laws(spark, sf_small):

@@ -10,8 +10,8 @@ from candlewick import schemas
 from candlewick.functions import avro
 from candlewick.operators import messages as M
 from candlewick.plans import messages as P
-from tests.avro_reference import read_record
-from tests.oracle import compare, reference_sql
+from tests.plain_avro import read_record
+from tests.oracle import compare, duckdb_sql
 
 # Payloads written by the Apache Avro Java library for the trade and sentiment schemas.
 GOLDEN_TRADES = [
@@ -101,8 +101,8 @@ def test_failfast_stops_on_undecodable_message(spark):
 @pytest.mark.parametrize("name,key", [("frame_strip", ["topic_partition", "topic_offset"]),
                                       ("frame_header_audit", ["magic", "schema_id"]),
                                       ("latest_schema", ["subject"])])
-def test_frames_match_reference_sql(spark, sf_odd, name, key):
-    assert compare(getattr(P, name)(spark, sf_odd), reference_sql(name), sf_odd, key) == []
+def test_frames_match_duckdb_sql(spark, sf_odd, name, key):
+    assert compare(getattr(P, name)(spark, sf_odd), duckdb_sql(name), sf_odd, key) == []
 
 
 def _registry(folder):

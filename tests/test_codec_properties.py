@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions import avro
-from tests.avro_reference import read_record
+from tests.plain_avro import read_record
 
 trades = st.tuples(
     st.text(max_size=40),

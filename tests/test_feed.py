@@ -8,13 +8,13 @@ import pytest
 
 from candlewick.operators import feed as FD
 from candlewick.plans import feed as P
-from tests.avro_reference import read_record
-from tests.oracle import compare, reference_sql
+from tests.plain_avro import read_record
+from tests.oracle import compare, duckdb_sql
 
 NUM = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
 
 
-def _reference(text):
+def _plain_parse(text):
     """Trade fields of a well-formed feed message, by plain Python, else None."""
     def unique(pairs):
         if len({k for k, _ in pairs}) != len(pairs):
@@ -47,7 +47,7 @@ def _reference(text):
 
 def test_feed_normalize_matches_plain_python(spark, sf_odd):
     rows = duckdb.sql(f"SELECT conn_id, recv_seq, value FROM '{sf_odd}/feed_messages.parquet'").fetchall()
-    want = {(c, r): _reference(v) for c, r, v in rows}
+    want = {(c, r): _plain_parse(v) for c, r, v in rows}
     got = {(r.conn_id, r.recv_seq): (r.ticker, r.price, r.size, r.exchange,
                                      r.timestamp.replace(tzinfo=None))
            for r in P.feed_normalize(spark, sf_odd).collect()}
@@ -112,5 +112,5 @@ def test_zero_size_trades_add_up(spark, sf_small):
                                       ("feed_parse_errors", ["conn_id", "recv_seq"]),
                                       ("feed_zero_size_trades", ["ticker"]),
                                       ("feed_to_candles", ["window_start", "ticker"])])
-def test_feed_jobs_match_reference_sql(spark, sf_odd, name, key):
-    assert compare(getattr(P, name)(spark, sf_odd), reference_sql(name), sf_odd, key) == []
+def test_feed_jobs_match_duckdb_sql(spark, sf_odd, name, key):
+    assert compare(getattr(P, name)(spark, sf_odd), duckdb_sql(name), sf_odd, key) == []

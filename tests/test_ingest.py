@@ -7,7 +7,7 @@ from candlewick.operators import quality as Q
 from candlewick.operators.routing import route_batches
 from candlewick.plans import ingest as P
 from candlewick.sinks.trades import read_routed, write_routed
-from tests.oracle import compare, reference_sql
+from tests.oracle import compare, duckdb_sql
 
 POS = ["topic_partition", "topic_offset"]
 QUERIES = [("valid_trades", POS), ("rejected_trades", POS), ("check_price_range", ["batch_id"]),
@@ -19,8 +19,8 @@ QUERIES = [("valid_trades", POS), ("rejected_trades", POS), ("check_price_range"
 
 
 @pytest.mark.parametrize("name,key", QUERIES)
-def test_ingest_matches_reference_sql(spark, sf_odd, name, key):
-    assert compare(getattr(P, name)(spark, sf_odd), reference_sql(name), sf_odd, key) == []
+def test_ingest_matches_duckdb_sql(spark, sf_odd, name, key):
+    assert compare(getattr(P, name)(spark, sf_odd), duckdb_sql(name), sf_odd, key) == []
 
 
 SCHEMA = ("batch_id long, topic_partition int, topic_offset long, arrival_time timestamp, "
