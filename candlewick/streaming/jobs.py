@@ -81,19 +81,27 @@ def start_feed_normalize(feed: DataFrame, sink: str, checkpoint: str,
 
 def start_feed_publish(feed: DataFrame, schema_json: str, schema_id: int, topic: str,
                        quarantine: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
-                       mode: str = "PERMISSIVE") -> list[StreamingQuery]:
+                       mode: str = "PERMISSIVE",
+                       servers: str | None = None) -> list[StreamingQuery]:
     """Publish feed trades as framed Avro messages; quarantine malformed messages.
 
-    Two queries share the feed, each with its own checkpoint under
-    ``checkpoint``, so the topic and the quarantine table each get every
-    message exactly once.  FAILFAST stops at the first malformed message and
-    runs no quarantine query.
+    ``topic`` is a message folder, or a Kafka topic name when ``servers`` is
+    given (unkeyed messages).  Two queries share the feed, each with its own
+    checkpoint under ``checkpoint``, so the topic and the quarantine table
+    each get every message exactly once (at least once for Kafka).  FAILFAST
+    stops at the first malformed message and runs no quarantine query.
     """
     trades = FD.normalize_feed(feed, mode=mode)
     encoded, _ = M.encode_records(trades, schema_json, schema_id)
-    queries = [_file_sink(encoded.select("conn_id", "recv_seq", "value")
-                          .withColumn("broker_time", F.current_timestamp()),
-                          topic, f"{checkpoint}/topic", trigger)]
+    if servers:
+        writer = (encoded.select("value").writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", servers).option("topic", topic)
+                  .option("checkpointLocation", f"{checkpoint}/topic"))
+        queries = [with_trigger(writer, trigger).start()]
+    else:
+        queries = [_file_sink(encoded.select("conn_id", "recv_seq", "value")
+                              .withColumn("broker_time", F.current_timestamp()),
+                              topic, f"{checkpoint}/topic", trigger)]
     if mode.upper() != "FAILFAST":
         errors = FD.feed_errors(feed).select("conn_id", "recv_seq", "received_at", "value", "reason")
         queries.append(_file_sink(errors, quarantine, f"{checkpoint}/quarantine", trigger))
