@@ -43,14 +43,14 @@ def _first_last(order_by: Sequence[str], price: str = "price"):
 _BIAS = {T.IntegerType(): (2 ** 31, 10), T.LongType(): (2 ** 63, 20)}
 
 
-def _pane_order_key(rows: DataFrame, order_by: Sequence[str], event_time: str,
-                    pane_size: int) -> Column | None:
-    """Order within a pane packed into one DECIMAL(38,0), when it fits.
-
-    (time offset in the pane, tie-break columns shifted to be non-negative)
-    written as fixed-width decimal digits compares exactly like the tuple, and
-    a decimal aggregation buffer keeps the pane reduction a hash aggregate
-    instead of a sort.  Returns None when the columns do not fit.
+def _packed_order_key(rows: DataFrame, order_by: Sequence[str], event_time: str,
+                      offset: Column, span: int) -> Column | None:
+    """Order within a time span packed into one DECIMAL(38,0), when it fits.
+
+    (event time offset within the span, tie-break columns shifted to be
+    non-negative) written as fixed-width decimal digits compares exactly like
+    the tuple, and a decimal aggregation buffer keeps the reduction a hash
+    aggregate instead of a sort.  Returns None when the columns do not fit.
     """
     if not order_by or order_by[0] != event_time:
         return None
@@ -62,16 +62,20 @@ def _pane_order_key(rows: DataFrame, order_by: Sequence[str], event_time: str,
         bias, width = _BIAS[types[c]]
         widths.append(width)
         parts.append(F.col(c).cast("decimal(38,0)") + F.lit(str(bias)).cast("decimal(38,0)"))
-    offset_width = len(str(pane_size - 1))
-    if offset_width + sum(widths) > 38:
+    if len(str(span - 1)) + sum(widths) > 38:
         return None
-    us = to_micros(event_time)
-    key = (us - floor_to(us, pane_size)).cast("decimal(38,0)")
+    key = offset.cast("decimal(38,0)")
     for part, width in zip(parts, widths):
         key = key * F.lit(str(10 ** width)).cast("decimal(38,0)") + part
     return key.cast("decimal(38,0)")
 
 
+def _pane_order_key(rows: DataFrame, order_by: Sequence[str], event_time: str,
+                    pane_size: int) -> Column | None:
+    us = to_micros(event_time)
+    return _packed_order_key(rows, order_by, event_time, us - floor_to(us, pane_size), pane_size)
+
+
 def earliest_open_start(watermark_us: Column, duration: str | int, slide: str | int) -> Column:
     """Smallest window start whose window is still open under ``watermark_us``.
 
@@ -191,14 +195,27 @@ def streaming_ohlcv(trades: DataFrame, duration: str = "1 minute", slide: str =
     """
     if watermark_delay:
         trades = trades.withWatermark(event_time, watermark_delay)
-    first, last = _first_last(order_by)
-    agg = trades.groupBy(F.window(event_time, duration, slide).alias("_w"), F.col(key)).agg(
-        first, last, F.max("price").alias("high"), F.min("price").alias("low"),
-        F.sum("size").alias("volume"))
+    windowed = trades.withColumn("_w", F.window(event_time, duration, slide))
+    offset = to_micros(event_time) - F.unix_micros(F.col("_w.start"))
+    packed = _packed_order_key(windowed, order_by, event_time, offset, micros(duration))
+    stats = [F.max("price").alias("high"), F.min("price").alias("low"),
+             F.sum("size").alias("volume")]
+    if packed is not None:
+        # Order within a window packed into one decimal: the state stays in a
+        # hash aggregate.
+        ordered = F.when(F.col("price").isNotNull(), packed)
+        agg = windowed.groupBy("_w", F.col(key)).agg(
+            F.min_by("price", ordered).alias("open"), F.max_by("price", ordered).alias("close"),
+            *stats)
+        open_, close = F.col("open"), F.col("close")
+    else:
+        first, last = _first_last(order_by)
+        agg = windowed.groupBy("_w", F.col(key)).agg(first, last, *stats)
+        open_, close = F.col("_first.p").alias("open"), F.col("_last.p").alias("close")
     return agg.select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-        F.col(key).alias("ticker"), F.col("_first.p").alias("open"), "high", "low",
-        F.col("_last.p").alias("close"), F.col("volume").cast("long").alias("volume"))
+        F.col(key).alias("ticker"), open_, "high", "low", close,
+        F.col("volume").cast("long").alias("volume"))
 
 
 __all__ = ["ohlcv", "closed_by", "anomalies", "streaming_ohlcv", "earliest_open_start"]
