@@ -2,15 +2,18 @@
 
 Batch candles are built with panes: trades are first reduced per (ticker,
 pane), where a pane is the greatest common divisor of window length and
-slide, and only those partials are fanned out to the windows that contain
-them.  Each trade is thus shuffled once (as a partial) instead of once per
-window, which is what keeps a 1-minute/10-second sliding window cheap on a
-large table.
+slide, map-side before any exchange, and only those partials are fanned out
+to the windows that contain them.  Trades are never copied once per window,
+and a busy ticker is spread over its panes, which is what keeps a
+1-minute/10-second sliding window cheap on a large table.
 
 Open and close follow an explicit order (event time, then a tie-break such as
 the topic position), so results do not depend on how input is partitioned.
-The first and last trade of a group are kept as ``struct(order..., price)``
-minima and maxima, which merge exactly across panes.
+When the tie-break columns are integers the order within a pane (or window)
+is packed into one DECIMAL(38,0) and open/close are ``min_by``/``max_by`` on
+it, which Spark runs as hash aggregates.  Other orders (arrival time, two
+BIGINT tie-breaks) keep ``struct(order..., price)`` minima and maxima, which
+merge exactly but aggregate by sorting.
 
 The streaming form (``streaming_ohlcv``) groups by Spark's ``window`` under a
 watermark, which gives the engine's append-mode semantics: a candle is
