@@ -219,6 +219,72 @@ def _decoder(fields: list[AvroField], skip: int):
     return F.arrow_udf(decode_payloads, result)
 
 
+def decode_batch_by_id(payloads: pa.Array, ids: pa.Array, schemas: dict[int, list[AvroField]],
+                       names: list[str], skip: int = 0) -> pa.StructArray:
+    """Decode each payload with the schema its id selects, in one pass per schema.
+
+    Returns struct<record (the union of the schemas' fields), exact> per row;
+    rows whose id selects no schema get a null record and ``exact`` false.
+    """
+    n = len(payloads)
+    id_values = ids.to_numpy(zero_copy_only=False)
+    id_known = ids.is_valid().to_numpy(zero_copy_only=False)
+    order, pieces, exact_parts = [], [], []
+    for sid, fields in schemas.items():
+        rows = np.nonzero(id_known & (id_values == sid))[0]
+        if not len(rows):
+            continue
+        decoded = decode_batch(payloads.take(pa.array(rows)), fields, skip)
+        record = decoded.field("record")
+        have = {f.name: record.field(i) for i, f in enumerate(fields)}
+        pieces.append((record.is_valid(), have, len(rows)))
+        exact_parts.append(decoded.field("exact"))
+        order.append(rows)
+    rest = np.setdiff1d(np.arange(n), np.concatenate(order) if order else np.zeros(0, np.int64))
+    order.append(rest)
+    position = np.empty(n, dtype=np.int64)
+    position[np.concatenate(order).astype(np.int64)] = np.arange(n)
+    types = {f.name: _arrow_type(f) for fields in schemas.values() for f in fields}
+    columns = []
+    for name in names:
+        chunks = [have[name].cast(types[name]) if name in have else pa.nulls(size, types[name])
+                  for _, have, size in pieces]
+        chunks.append(pa.nulls(len(rest), types[name]))
+        columns.append(pa.concat_arrays(chunks).take(pa.array(position)))
+    valid = pa.concat_arrays([v for v, _, _ in pieces] + [pa.array(np.zeros(len(rest), bool))])
+    valid = valid.take(pa.array(position)).to_numpy(zero_copy_only=False)
+    exact = pa.concat_arrays(exact_parts + [pa.array(np.zeros(len(rest), bool))])
+    record = pa.StructArray.from_arrays(columns, fields=[pa.field(nm, types[nm]) for nm in names],
+                                        mask=pa.array(~valid))
+    return pa.StructArray.from_arrays([record, exact.take(pa.array(position))],
+                                      names=["record", "exact"])
+
+
+def decode_by_id(df: DataFrame, payload: str, schema_id: Column, schemas: dict[int, str],
+                 into: str = "record", exact: str = "exact", skip: int = 0) -> DataFrame:
+    """Decode ``payload`` with the schema ``schema_id`` names, one UDF pass for all schemas.
+
+    ``into`` holds the union of the schemas' fields (null where the chosen
+    schema lacks one); ``exact`` tells whether one whole record was read and
+    nothing followed.  Rows whose id names none of ``schemas`` get a null record.
+    """
+    parsed = {sid: parse_record(text) for sid, text in sorted(schemas.items())}
+    names = list(dict.fromkeys(f.name for fields in parsed.values() for f in fields))
+    by_name = {f.name: f for fields in parsed.values() for f in fields}
+    union = T.StructType([T.StructField(nm, by_name[nm].spark_type) for nm in names])
+    result = T.StructType([T.StructField("record", union), T.StructField("exact", T.BooleanType())])
+
+    def decode_payloads(payloads: pa.Array, ids: pa.Array) -> pa.Array:
+        return decode_batch_by_id(payloads, ids, parsed, names, skip)
+
+    tmp = f"_avro_{into}"
+    out = df.withColumn(tmp, F.arrow_udf(decode_payloads, result)(F.col(payload),
+                                                                   schema_id.cast("int")))
+    return (out.withColumn(into, F.col(f"{tmp}.record"))
+            .withColumn(exact, F.coalesce(F.col(f"{tmp}.exact"), F.lit(False)))
+            .drop(tmp))
+
+
 def decode(df: DataFrame, payload: str, schema_json: str, into: str = "record",
            complete: str | None = None, exact: str | None = None,
            guard: Column | None = None, skip: int = 0) -> DataFrame:

@@ -69,31 +69,24 @@ def decode_by_header(messages: DataFrame, schemas: dict[int, str], fields: Seque
     Adds ``reason`` (null when the message decodes exactly, else the first of
     null_value, short_header, bad_magic, unknown_schema, bad_payload) and one
     column per name in ``fields``, taken from whichever schema decoded the
-    message (null where that schema lacks the field).  Each schema's decoder
-    only runs on rows whose header names it.
+    message (null where that schema lacks the field).  All schemas are decoded
+    in one pass, each over the rows whose header names it.
     """
     out = strip_frame(messages, value)
-    exact_cols = []
-    for sid, text in sorted(schemas.items()):
-        guard = (F.col("magic") == 0) & (F.col("schema_id") == sid)
-        out = avro.decode(out, value, text, into=f"_rec{sid}", exact=f"_exact{sid}",
-                          guard=guard, skip=framing.HEADER_BYTES)
-        exact_cols.append(F.col(f"_exact{sid}"))
-    exact = F.greatest(*exact_cols) if len(exact_cols) > 1 else \
-        (exact_cols[0] if exact_cols else F.lit(False))
+    header_ok = (F.col("magic") == 0)
+    out = avro.decode_by_id(out, value, F.when(header_ok, F.col("schema_id")), schemas,
+                            into="_rec", exact="_exact", skip=framing.HEADER_BYTES)
     known = F.col("schema_id").isin(list(schemas)) if schemas else F.lit(False)
     reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
               .when(F.octet_length(value) < framing.HEADER_BYTES, F.lit("short_header"))
               .when(F.col("magic") != 0, F.lit("bad_magic"))
               .when(~known, F.lit("unknown_schema"))
-              .when(~exact, F.lit("bad_payload")))
+              .when(~F.col("_exact"), F.lit("bad_payload")))
     out = out.withColumn("reason", reason)
+    available = {f.name for text in schemas.values() for f in avro.parse_record(text)}
     for name in fields:
-        options = [F.col(f"_rec{sid}.{name}") for sid, text in sorted(schemas.items())
-                   if name in {f.name for f in avro.parse_record(text)}]
-        out = out.withColumn(name, F.coalesce(*options) if len(options) > 1 else
-                             (options[0] if options else F.lit(None)))
-    return out.drop(*[c for c in out.columns if c.startswith("_rec") or c.startswith("_exact")])
+        out = out.withColumn(name, F.col(f"_rec.{name}") if name in available else F.lit(None))
+    return out.drop("_rec", "_exact")
 
 
 def encode_records(df: DataFrame, schema_json: str, schema_id: int,
