@@ -203,3 +203,31 @@ def test_trade_publish_reads_back(spark, sf_small):
     published = P.trade_publish(spark, sf_small)
     encoded = P.trade_encode(spark, sf_small)
     assert published.exceptAll(encoded).count() == 0 and encoded.exceptAll(published).count() == 0
+
+
+TRADE_V2 = schemas.TRADE_SCHEMA_JSON[:-2] + \
+    ',{"name":"trade_id","type":["null","long"],"default":null}]}'
+
+
+def test_mixed_schema_versions_decode_by_header(spark):
+    # Made-up trades framed under schema ids 1 and 7 (7 adds an optional trade_id),
+    # plus a frame naming an unknown id and one with a trailing byte.
+    rows = [("BTCUSDT", 1.5, 2, "K", 10, None), ("ETHUSDT", 2.5, 3, "O", 20, 99),
+            ("X", 3.5, 4, "H", 30, None)]
+    df = spark.createDataFrame(rows, "ticker string, price double, size long, exchange string, "
+                                     "us long, trade_id long") \
+        .withColumn("timestamp", F.timestamp_micros("us"))
+    v1 = avro.encode(df.where("ticker = 'BTCUSDT'"), schemas.TRADE_SCHEMA_JSON, schema_id=1)
+    v7 = avro.encode(df.where("ticker != 'BTCUSDT'"), TRADE_V2, schema_id=7)
+    msgs = v1.union(v7).select(F.monotonically_increasing_id().alias("topic_offset"), "value")
+    extra = spark.createDataFrame([(100, bytes.fromhex("000000000900")),
+                                   (101, bytes.fromhex("00000000010e42544355534454") + bytes(20))],
+                                  "topic_offset long, value binary")
+    out = M.decode_by_header(msgs.union(extra), {1: schemas.TRADE_SCHEMA_JSON, 7: TRADE_V2},
+                             schemas.TRADE_FIELDS + ["trade_id"]).collect()
+    by_ticker = {r.ticker: r for r in out if r.reason is None}
+    assert set(by_ticker) == {"BTCUSDT", "ETHUSDT", "X"}
+    assert by_ticker["ETHUSDT"].trade_id == 99 and by_ticker["X"].trade_id is None
+    assert by_ticker["BTCUSDT"].trade_id is None and by_ticker["BTCUSDT"].size == 2
+    reasons = sorted(r.reason for r in out if r.reason is not None)
+    assert reasons == ["bad_payload", "unknown_schema"]
