@@ -76,7 +76,12 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_cols: Seq
     partition pruning, so a micro-batch never rereads the whole table.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
+    if not path_exists(spark, path):
+        df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+        return
+    # The new rows are read twice (partition bounds, then the write), so keep them.
+    df = df.persist()
+    try:
         existing = read_partitioned(spark, path, schema or df.schema, partition_cols)
         if prune_on:
             bounds = df.agg(F.min(prune_on).alias("lo"), F.max(prune_on).alias("hi")).first()
@@ -84,8 +89,10 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_cols: Seq
             if bounds["lo"] is not None:
                 in_range = in_range | F.col(prune_on).between(bounds["lo"], bounds["hi"])
             existing = existing.where(in_range)
-        df = df.join(existing.select(*key), list(key), "left_anti")
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+        (df.join(existing.select(*key), list(key), "left_anti")
+         .write.mode("append").partitionBy(*partition_cols).parquet(path))
+    finally:
+        df.unpersist()
 
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
