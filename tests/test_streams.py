@@ -98,3 +98,13 @@ def test_ingest_audit_log_reconciles(spark, sf_small):
     for r in log:
         assert r.n_rows <= r.delivered
         assert r.success == (r.price_violations + r.ticker_violations == 0)
+
+
+def test_candle_job_registers_its_catalog_table(spark, tmp_path, sf_small):
+    from candlewick.sinks.tables import refresh_table
+    table = str(tmp_path / "candles")
+    J.drain(J.start_candles(S._trade_stream(spark, sf_small), table, str(tmp_path / "ck"),
+                            J.AVAILABLE_NOW, table_name="zone_stream_test.market_candles"))
+    refresh_table(spark, "zone_stream_test.market_candles")
+    via_catalog = spark.table("zone_stream_test.market_candles").select(*schemas.CANDLE_COLUMNS)
+    assert via_catalog.count() == SC.read_candles(spark, table).count() > 0
