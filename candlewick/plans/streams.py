@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 
 from candlewick import schemas
 from candlewick.operators import feed as FD
-from candlewick.sinks.candles import read_candles
-from candlewick.plans.messages import (SENTIMENT_FIELDS, SENTIMENT_SCHEMA_ID, TRADE_SCHEMA_ID)
+from candlewick.operators.routing import ROUTED_COLUMNS
+from candlewick.operators.trades import TRADE_COLUMNS
+from candlewick.plans.messages import SENTIMENT_FIELDS, SENTIMENT_SCHEMA_ID, TRADE_SCHEMA_ID
 from candlewick.session import run_dir
+from candlewick.sinks.candles import read_candles
 from candlewick.sinks.tables import DAY, read_partitioned
 from candlewick.sinks.trades import read_routed
-from candlewick.operators.routing import ROUTED_COLUMNS
 from candlewick.sources import registry as R
 from candlewick.sources.tables import schema_registry, stream_table
 from candlewick.streaming import jobs as J
@@ -74,9 +75,7 @@ def valid_trades_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "valid_trades_stream")
     ticks = stream_table(spark, folder, "trade_ticks", schemas.TRADE_TICKS)
     J.drain(J.start_valid_trades(ticks, f"{base}/valid", f"{base}/checkpoint", RUN))
-    cols = ["batch_id", "topic_partition", "topic_offset", "timestamp", "ticker", "price",
-            "size", "exchange"]
-    return read_partitioned(spark, f"{base}/valid", _valid_schema(), [DAY]).select(*cols)
+    return read_partitioned(spark, f"{base}/valid", _valid_schema(), [DAY]).select(*TRADE_COLUMNS)
 
 
 def _valid_schema() -> T.StructType:
