@@ -49,9 +49,12 @@ def check_allowed_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deliveries(ticks: DataFrame) -> DataFrame:
-    """One row per topic position with the number of copies delivered."""
-    first = [F.first(c).alias(c) for c in ticks.columns if c not in POSITION]
-    return ticks.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies"), *first)
+    """One row per topic position with the number of copies delivered.
+
+    Copies are identical rows, so grouping by the whole row counts them with
+    a hash aggregate that merges copies map-side.
+    """
+    return ticks.groupBy(*ticks.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def audit_batches(ticks: DataFrame, checks: Sequence[Q.Check]) -> DataFrame:
