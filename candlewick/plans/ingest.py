@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import quality as Q
-from candlewick.operators.trades import (POSITION, distinct_deliveries, is_valid_trade,
-                                         rejected_trades as reject, stamp)
-from candlewick.operators.routing import AUDIT_NAMES, ROUTED_COLUMNS, kept_trades as _kept, route_batches
+from candlewick.operators.routing import AUDIT_NAMES, ROUTED_COLUMNS, route_batches
+from candlewick.operators.routing import kept_trades as _kept
+from candlewick.operators.trades import distinct_deliveries, is_valid_trade, stamp
+from candlewick.operators.trades import rejected_trades as reject
 from candlewick.session import run_dir
 from candlewick.sinks.tables import DAY
 from candlewick.sinks.trades import read_routed, write_routed
