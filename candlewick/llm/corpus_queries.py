@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import decontaminate, line_rules, near_duplicates, packing, sharding, token_files
+from candlewick.llm import (
+    decontaminate,
+    language_model,
+    line_rules,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    token_files,
+    toxicity,
+)
 from candlewick.session import run_dir
 from candlewick.llm.storage import documents, table
 
@@ -53,3 +64,42 @@ def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     files = token_files.write_token_files(documents(spark, folder), run_dir(spark, "tokens"),
                                           tokenizer_file("word_bpe_49k.json"))
     return token_files.read_token_files(files).withColumnRenamed("id", "doc_id")
+
+
+def _share(parts: int):
+    """A fixed part of the documents, from 0 to ``parts`` - 1, by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned without the fifth that is held out."""
+    known = table(spark, folder, "labels").where(_share(5) != 0)
+    held_out = F.coalesce(_share(5) == 0, F.lit(False))
+    return (toxicity.score_toxicity(documents(spark, folder), known, F.col("toxic"), keep=["doc_id"])
+            .select("row.doc_id", "score")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document, learned without the seventh that is held out."""
+    return language_model.score_texts(documents(spark, folder), _share(7) != 2)
+
+
+def rating():
+    """Grade of a labelled document: 0 for low quality, 1 for toxic, 2 for neither."""
+    return F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of each document, and whether it is likely better than low quality."""
+    graded = quality.grade_documents(documents(spark, folder), table(spark, folder, "labels"), rating(), keep=["doc_id"])
+    return graded.select("row.doc_id", "expected_grade", "tail", "kept")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: how much of each fixed form, and where all of it lies."""
+    found = personal_data.find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long")
+    return found.select("row.doc_id", *[count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
+                        F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.written(F.col("spans")).alias("spans"))
