@@ -157,7 +157,7 @@ def decode_batch(payloads: pa.Array, fields: list[AvroField], skip: int = 0) ->
         if kind in ("long", "int"):
             value, used = _varints(data, pos, end)
             if kind == "int":
-                present &= (value >= -(2 ** 31)) & (value < 2 ** 31)
+                ok &= ~present | ((value >= -(2 ** 31)) & (value < 2 ** 31))
                 value = value.astype(np.int32)
             ok &= ~present | (used > 0)
             pos = np.where(present, pos + used, pos)
@@ -178,7 +178,7 @@ def decode_batch(payloads: pa.Array, fields: list[AvroField], skip: int = 0) ->
             col = pa.array(value, mask=~(present & ok))
         elif kind in ("string", "bytes"):
             length, used = _varints(data, pos, end)
-            fits = (used > 0) & (length >= 0) & (pos + used + length <= end)
+            fits = (used > 0) & (length >= 0) & (length <= end - pos - used)
             ok &= ~present | fits
             take = present & ok
             sizes = np.where(take, length, 0)
@@ -260,6 +260,18 @@ def decode_batch_by_id(payloads: pa.Array, ids: pa.Array, schemas: dict[int, lis
                                       names=["record", "exact"])
 
 
+def supported(schemas: dict[int, str]) -> dict[int, str]:
+    """The schemas that can be decoded; one that cannot must not stop the others."""
+    out = {}
+    for schema_id, text in schemas.items():
+        try:
+            parse_record(text)
+        except ValueError:
+            continue
+        out[schema_id] = text
+    return out
+
+
 def decode_by_id(df: DataFrame, payload: str, schema_id: Column, schemas: dict[int, str],
                  into: str = "record", exact: str = "exact", skip: int = 0) -> DataFrame:
     """Decode ``payload`` with the schema ``schema_id`` names, one UDF pass for all schemas.

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)  # years 1 to 9999
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -39,14 +40,21 @@ def parse_trade(value: Column | str) -> Column:
     bad_field).  Size is q truncated toward zero.
     """
     text = F.col(value) if isinstance(value, str) else value
-    v = F.try_parse_json(text)
+    # Text after the object must not pass: as a list, the message has exactly one element.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
     vs, vp, vq, ve = (F.variant_get(v, f"$.{k}", "variant") for k in ("s", "p", "q", "E"))
     ts_, te = _type(vs), _type(ve)
     p_text, q_text = _decimal_text(vp), _decimal_text(vq)
     price = p_text.try_cast("double")
-    exact = q_text.try_cast("decimal(38,9)").try_cast("long")
-    size = F.coalesce(exact, q_text.try_cast("double").try_cast("long"))
-    millis = F.when(te.isin(*INTEGER_TYPES), F.try_variant_get(ve, "$", "long"))
+    whole = F.regexp_extract(q_text, r"^[+-]?[0-9]*", 0)
+    scaled = F.coalesce(q_text.try_cast("decimal(38,18)").try_cast("long"),
+                        q_text.try_cast("double").try_cast("long"))
+    size = (F.when(q_text.rlike("[eE]"), scaled)
+            .when(whole.rlike("[0-9]"), whole.try_cast("long"))
+            .when(q_text.isNotNull(), F.lit(0).cast("long")))
+    epoch = F.when(te.isin(*INTEGER_TYPES), F.try_variant_get(ve, "$", "long"))
+    millis = F.when(epoch.between(*EPOCH_MILLIS), epoch)
     missing = vs.isNull() | vp.isNull() | vq.isNull() | ve.isNull()
     reason = (F.when(v.isNull(), F.lit("invalid_json"))
               .when(missing, F.lit("missing_field"))

@@ -21,10 +21,11 @@ def parse_feed(messages: DataFrame, value: str = "value", exchange: str = "BINAN
 
 
 def normalize_feed(messages: DataFrame, exchange: str = "BINANCE",
-                   mode: str = "PERMISSIVE") -> DataFrame:
-    """Trade rows for the well-formed messages; malformed ones are left out.
+                   mode: str = "FAILFAST") -> DataFrame:
+    """Trade rows of the messages.
 
-    FAILFAST stops the job at the first malformed message instead.
+    FAILFAST stops the job at the first malformed message; PERMISSIVE leaves
+    malformed messages out.
     """
     parsed = parse_feed(messages, exchange=exchange)
     if mode.upper() == "FAILFAST":

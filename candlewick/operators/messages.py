@@ -38,7 +38,7 @@ def header_counts(messages: DataFrame, known_ids: DataFrame) -> DataFrame:
 
 
 def decode_payload(messages: DataFrame, schema_json: str, into: str = "record",
-                   mode: str = "PERMISSIVE", value: str = "value") -> DataFrame:
+                   mode: str = "FAILFAST", value: str = "value") -> DataFrame:
     """Decode the bytes after the header with one schema, whatever the header says.
 
     Bytes after a complete record are ignored.  PERMISSIVE gives a null record
@@ -56,7 +56,7 @@ def decode_payload(messages: DataFrame, schema_json: str, into: str = "record",
     return decoded.drop("_complete")
 
 
-def decode_trades(messages: DataFrame, schema_json: str, mode: str = "PERMISSIVE") -> DataFrame:
+def decode_trades(messages: DataFrame, schema_json: str, mode: str = "FAILFAST") -> DataFrame:
     """Trade columns decoded with one schema, keeping the topic position."""
     return project_trades(decode_payload(messages, schema_json, mode=mode),
                           keep=["topic_partition", "topic_offset"])
@@ -69,9 +69,11 @@ def decode_by_header(messages: DataFrame, schemas: dict[int, str], fields: Seque
     Adds ``reason`` (null when the message decodes exactly, else the first of
     null_value, short_header, bad_magic, unknown_schema, bad_payload) and one
     column per name in ``fields``, taken from whichever schema decoded the
-    message (null where that schema lacks the field).  All schemas are decoded
+    message (null where that schema lacks the field).  A schema of a kind that
+    cannot be decoded counts as unknown.  All schemas are decoded
     in one pass, each over the rows whose header names it.
     """
+    schemas = avro.supported(schemas)
     out = strip_frame(messages, value)
     header_ok = (F.col("magic") == 0)
     out = avro.decode_by_id(out, value, F.when(header_ok, F.col("schema_id")), schemas,

@@ -24,7 +24,7 @@ FEED_ORDER = ("timestamp", "conn_id", "recv_seq")
 
 def feed_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Trade rows from the well-formed feed messages."""
-    return FD.normalize_feed(feed_messages(spark, folder)).select(*FD.NORMALISED)
+    return FD.normalize_feed(feed_messages(spark, folder), mode="PERMISSIVE").select(*FD.NORMALISED)
 
 
 def feed_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def feed_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_zero_size_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol: trades, trades truncated to size zero and the quantity they lose."""
-    trades = FD.normalize_feed(feed_messages(spark, folder))
+    trades = FD.normalize_feed(feed_messages(spark, folder), mode="PERMISSIVE")
     zero = F.col("size") == 0
     return trades.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("trades"),

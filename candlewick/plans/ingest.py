@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import quality as Q
-from candlewick.operators.routing import AUDIT_NAMES, ROUTED_COLUMNS, route_batches
+from candlewick.operators.routing import AUDIT_NAMES, route_batches
 from candlewick.operators.routing import kept_trades as _kept
 from candlewick.operators.trades import distinct_deliveries, is_valid_trade, stamp
 from candlewick.operators.trades import rejected_trades as reject
 from candlewick.session import run_dir
-from candlewick.sinks.tables import DAY
-from candlewick.sinks.trades import read_routed, write_routed
+from candlewick.sinks.tables import DAY, with_day
+from candlewick.sinks.trades import stored_trades, write_routed
 from candlewick.sources.tables import trade_ticks
 
 
@@ -113,22 +113,22 @@ def ticker_violation_report(spark: SparkSession, folder: str) -> DataFrame:
 def _ingest(spark: SparkSession, folder: str, checks: Sequence[Q.Check], name: str) -> DataFrame:
     root = f"{run_dir(spark, name)}/trades"
     write_routed(route_batches(trade_ticks(spark, folder), checks), root)
-    return read_routed(spark, root)
+    return stored_trades(spark, root)
 
 
 def trade_ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every delivered batch under the trade suite and return the rows written."""
-    return _ingest(spark, folder, Q.default_suite(), "trade_ingest_batches").select(*ROUTED_COLUMNS)
+    return _ingest(spark, folder, Q.default_suite(), "trade_ingest_batches")
 
 
 def ingest_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest with an empty suite: every kept row is accepted."""
-    return _ingest(spark, folder, [], "ingest_as_written").select(*ROUTED_COLUMNS)
+    return _ingest(spark, folder, [], "ingest_as_written")
 
 
 def ingest_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written per table and UTC day partition."""
-    return (_ingest(spark, folder, Q.default_suite(), "ingest_daily_partitions")
+    return (with_day(route_batches(trade_ticks(spark, folder), Q.default_suite()))
             .groupBy("destination", DAY).agg(F.count(F.lit(1)).alias("n_rows")))
 
 

@@ -48,7 +48,7 @@ def frame_header_audit(spark: SparkSession, folder: str) -> DataFrame:
 def trade_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Trade messages decoded with the start-up schema (id 1), permissively."""
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
-    return M.decode_trades(trade_messages(spark, folder), text)
+    return M.decode_trades(trade_messages(spark, folder), text, "PERMISSIVE")
 
 
 def _by_header(spark: SparkSession, folder: str, messages: DataFrame, subject: str,
@@ -96,7 +96,7 @@ def wire_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Trades encoded to framed messages and decoded again."""
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
     good, _ = encodable_trades(spark, folder)
-    return M.decode_trades(good.select("topic_partition", "topic_offset", "value"), text)
+    return M.decode_trades(good.select("topic_partition", "topic_offset", "value"), text, "PERMISSIVE")
 
 
 def trade_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def trade_publish(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment messages decoded with schema id 2, permissively."""
     text = R.schema_json(schema_registry(spark, folder), SENTIMENT_SCHEMA_ID)
-    return (M.decode_payload(sentiment_messages(spark, folder), text)
+    return (M.decode_payload(sentiment_messages(spark, folder), text, mode="PERMISSIVE")
             .select("topic_partition", "topic_offset",
                     *[F.col(f"record.{f}").alias(f) for f in SENTIMENT_FIELDS]))
 

@@ -30,7 +30,7 @@ RUN = J.AVAILABLE_NOW
 def _trade_stream(spark: SparkSession, folder: str) -> DataFrame:
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
     return J.decoded_trade_stream(stream_table(spark, folder, "trade_messages", schemas.MESSAGES),
-                                  text)
+                                  text, "PERMISSIVE")
 
 
 def trade_decode_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def trade_decode_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "trade_decode_stream")
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
     J.drain(J.start_decode(stream_table(spark, folder, "trade_messages", schemas.MESSAGES),
-                           text, schemas.TRADE_FIELDS, f"{base}/trades", f"{base}/checkpoint", RUN))
+                           text, schemas.TRADE_FIELDS, f"{base}/trades", f"{base}/checkpoint", RUN, "PERMISSIVE"))
     return spark.read.parquet(f"{base}/trades")
 
 
@@ -47,7 +47,7 @@ def sentiment_decode_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "sentiment_decode_stream")
     text = R.schema_json(schema_registry(spark, folder), SENTIMENT_SCHEMA_ID)
     J.drain(J.start_decode(stream_table(spark, folder, "sentiment_messages", schemas.MESSAGES),
-                           text, SENTIMENT_FIELDS, f"{base}/sentiment", f"{base}/checkpoint", RUN))
+                           text, SENTIMENT_FIELDS, f"{base}/sentiment", f"{base}/checkpoint", RUN, "PERMISSIVE"))
     return spark.read.parquet(f"{base}/sentiment")
 
 
@@ -55,7 +55,7 @@ def feed_normalize_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The exchange feed normalised continuously."""
     base = run_dir(spark, "feed_normalize_stream")
     feed = stream_table(spark, folder, "feed_messages", schemas.FEED_MESSAGES)
-    J.drain(J.start_feed_normalize(feed, f"{base}/trades", f"{base}/checkpoint", RUN))
+    J.drain(J.start_feed_normalize(feed, f"{base}/trades", f"{base}/checkpoint", RUN, mode="PERMISSIVE"))
     return spark.read.parquet(f"{base}/trades").select(*FD.NORMALISED)
 
 
@@ -65,7 +65,7 @@ def feed_publish_stream(spark: SparkSession, folder: str) -> DataFrame:
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
     feed = stream_table(spark, folder, "feed_messages", schemas.FEED_MESSAGES)
     for q in J.start_feed_publish(feed, text, TRADE_SCHEMA_ID, f"{base}/topic",
-                                  f"{base}/quarantine", f"{base}/checkpoint", RUN):
+                                  f"{base}/quarantine", f"{base}/checkpoint", RUN, "PERMISSIVE"):
         J.drain(q)
     return spark.read.parquet(f"{base}/topic").select("conn_id", "recv_seq", "value")
 
@@ -115,12 +115,13 @@ def feed_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
     feed = stream_table(spark, folder, "feed_messages", schemas.FEED_MESSAGES)
     for q in J.start_feed_publish(feed, text, TRADE_SCHEMA_ID, f"{base}/topic",
-                                  f"{base}/feed_quarantine", f"{base}/checkpoints/publish", RUN):
+                                  f"{base}/feed_quarantine", f"{base}/checkpoints/publish", RUN,
+                                  "PERMISSIVE"):
         J.drain(q)
     topic = (spark.readStream.schema(_published_schema()).parquet(f"{base}/topic")
              .select(F.col("conn_id").alias("topic_partition"),
                      F.col("recv_seq").alias("topic_offset"), "value"))
-    trades = J.decoded_trade_stream(topic, text)
+    trades = J.decoded_trade_stream(topic, text, "PERMISSIVE")
     J.drain(J.start_ingest(trades, f"{base}/trades", f"{base}/checkpoints/ingest", trigger=RUN))
     J.drain(J.start_candles(trades, f"{base}/market_candles", f"{base}/checkpoints/candles", RUN,
                             order_by=("timestamp", "topic_partition", "topic_offset")))

@@ -71,13 +71,14 @@ SENTIMENT = T.StructType([
 ])
 
 # Columns of the accepted and dead-letter tables: the trade, its source
-# position (which makes appends idempotent) and the ingest stamp.
+# position (which makes appends idempotent) and the ingest stamp.  Feed
+# connections serve as partitions too, so the position is wide.
 INGESTED_COLUMNS = ["batch_id", "topic_partition", "topic_offset", "timestamp", "ticker",
                     "price", "size", "exchange", "processed_at"]
 
 INGESTED = T.StructType([
     T.StructField("batch_id", T.LongType()),
-    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("topic_partition", T.LongType()),
     T.StructField("topic_offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("ticker", T.StringType()),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from candlewick import schemas
-from candlewick.sinks.tables import (DAY, TICKER_PART, read_partitioned, register_table,
+from candlewick.sinks.tables import (DAY, TICKER_PART, append_new, create_folder, read_partitioned, register_table,
                                      replace_partitions, with_day, with_ticker_part)
 
 
@@ -26,6 +26,21 @@ def write_candles(candles: DataFrame, path: str) -> None:
     replace_partitions(candle_layout(candles), path, [DAY, TICKER_PART])
 
 
+def append_candles(candles: DataFrame, path: str) -> None:
+    """Add closed candles that the table lacks; a repeated micro-batch adds nothing.
+
+    Streams and backfills write plain partitions, so they can share one table.
+    """
+    rows = with_ticker_part(with_day(candles.select(*schemas.CANDLE_COLUMNS), "window_start"))
+    append_new(rows, path, ["window_start", "ticker"], [DAY, TICKER_PART], schema=schemas.CANDLE,
+               prune_on=DAY, ordered="window_start")
+
+
+def create_candles(spark: SparkSession, path: str) -> None:
+    """Make the table's folder if it is absent."""
+    create_folder(spark, path)
+
+
 def register_candle_table(spark: SparkSession, path: str,
                           name: str = "cleaned_zone.market_candles") -> None:
     """Create the candle catalog table over ``path`` if absent, partitioned by day and ticker."""

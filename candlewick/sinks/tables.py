@@ -14,6 +14,7 @@ harmless:
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,13 @@ def with_ticker_part(df: DataFrame, ticker: str = "ticker") -> DataFrame:
                          .otherwise(F.col(ticker)))
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
@@ -67,30 +71,46 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
      .partitionBy(*partition_cols).parquet(path))
 
 
+def _write_parts(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Append with few files a partition; adaptive execution splits large partitions."""
+    (df.hint("rebalance", *partition_cols).write.mode("append")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make the table's folder if it is absent, so that an unused table can be read."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def append_new(df: DataFrame, path: str, key: Sequence[str], partition_cols: Sequence[str],
-               schema: T.StructType | None = None, prune_on: str | None = None) -> None:
+               schema: T.StructType | None = None, prune_on: str | None = None,
+               ordered: str | None = None) -> None:
     """Append the rows of ``df`` whose key is not in the table yet.
 
-    Only the partitions ``df`` touches are read back for the key check: the
-    range of its ``prune_on`` partition values bounds the scan through
-    partition pruning, so a micro-batch never rereads the whole table.
+    Only stored rows that can match are read back for the key check: those in
+    partitions with a ``prune_on`` value of ``df``, and within its range of the
+    key column ``ordered``, which the files' statistics rule out for most files.
+    So a micro-batch costs the same however much the table holds.
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
-        df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+        _write_parts(df, path, partition_cols)
         return
     # The new rows are read twice (partition bounds, then the write), so keep them.
     df = df.persist()
     try:
         existing = read_partitioned(spark, path, schema or df.schema, partition_cols)
         if prune_on:
-            bounds = df.agg(F.min(prune_on).alias("lo"), F.max(prune_on).alias("hi")).first()
-            in_range = F.col(prune_on).isNull()
-            if bounds["lo"] is not None:
-                in_range = in_range | F.col(prune_on).between(bounds["lo"], bounds["hi"])
-            existing = existing.where(in_range)
-        (df.join(existing.select(*key), list(key), "left_anti")
-         .write.mode("append").partitionBy(*partition_cols).parquet(path))
+            values = [r[0] for r in df.select(prune_on).distinct().collect()]
+            existing = existing.where(F.col(prune_on).isNull()
+                                      | F.col(prune_on).isin([v for v in values if v is not None]))
+        if ordered:
+            low, high = df.agg(F.min(ordered), F.max(ordered)).first()
+            existing = existing.where(F.col(ordered).between(low, high))
+        old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in key])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in key])
+        _write_parts(df.join(old, same, "left_anti"), path, partition_cols)
     finally:
         df.unpersist()
 

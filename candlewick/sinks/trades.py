@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
 from candlewick.operators.routing import ROUTED_COLUMNS
 from candlewick.operators.trades import POSITION, stamp
-from candlewick.sinks.tables import DAY, append_new, read_partitioned, register_table, with_day
+from candlewick.sinks.tables import DAY, append_new, create_folder, read_partitioned, register_table, with_day
 
 
 def write_routed(routed: DataFrame, root: str) -> None:
@@ -20,8 +21,20 @@ def write_routed(routed: DataFrame, root: str) -> None:
     position is already stored are skipped, so rerunning a batch adds nothing.
     """
     rows = with_day(stamp(routed.select(*ROUTED_COLUMNS)))
-    append_new(rows.select("destination", *schemas.INGESTED_COLUMNS, DAY), root, POSITION,
-               ["destination", DAY], schema=ingested_schema(), prune_on=DAY)
+    typed = rows.select([F.col(f.name).cast(f.dataType) for f in ingested_schema().fields])
+    append_new(typed, root, POSITION, ["destination", DAY], schema=ingested_schema(),
+               prune_on=DAY, ordered="topic_offset")
+
+
+def stored_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of both tables as they were routed, without the ingest stamp."""
+    return (read_routed(spark, root).select(*ROUTED_COLUMNS)
+            .withColumn("topic_partition", F.col("topic_partition").cast("int")))
+
+
+def create_trades(spark: SparkSession, root: str) -> None:
+    """Make the folder of the two tables if it is absent."""
+    create_folder(spark, root)
 
 
 def ingested_schema() -> T.StructType:
@@ -35,7 +48,6 @@ def read_routed(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-
 def register_trade_tables(spark: SparkSession, root: str,
                           accepted: str = "raw_zone.market_trades",
                           dead_letter: str = "raw_zone.dead_letter_trades") -> None:

@@ -29,5 +29,5 @@ def schema_json(registry: DataFrame, schema_id: int) -> str:
 def subject_schemas(registry: DataFrame, subject: str) -> dict[int, str]:
     """All schemas registered under ``subject``, by id (a handful of versions)."""
     rows = (registry.where(F.col("subject") == subject)
-            .select("schema_id", "schema_json").limit(10_000).collect())
+            .select("schema_id", "schema_json").collect())
     return {r["schema_id"]: r["schema_json"] for r in rows}

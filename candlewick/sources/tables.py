@@ -49,12 +49,12 @@ def schema_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's files read as a stream: files added to the folder later are picked up.
+    """A table read as a stream, whether it is one file or a directory of files.
 
-    Only files named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``
-    belong to the table.
+    Files added to the directory later are picked up.  A file source only
+    accepts a single file through a pattern; this one matches the table alone.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{table_path(folder, name)[:-1]}[t]")

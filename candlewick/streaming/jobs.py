@@ -12,6 +12,7 @@ stopped, or ``"available-now"`` to drain the input present at start and stop.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,9 +25,9 @@ from candlewick.operators import messages as M
 from candlewick.operators import quality as Q
 from candlewick.operators.trades import POSITION, TRADE_COLUMNS, distinct_deliveries, is_valid_trade
 from candlewick.operators.routing import AUDIT_NAMES, route_batches
-from candlewick.sinks.candles import candle_layout, register_candle_table
-from candlewick.sinks.tables import DAY, TICKER_PART, append_new, with_day
-from candlewick.sinks.trades import register_trade_tables, write_routed
+from candlewick.sinks.candles import append_candles, create_candles, register_candle_table
+from candlewick.sinks.tables import DAY, append_new, with_day
+from candlewick.sinks.trades import create_trades, register_trade_tables, write_routed
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "10 seconds"
@@ -57,14 +58,14 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str,
     return with_trigger(writer, trigger).start(path)
 
 
-def decoded_trade_stream(messages: DataFrame, schema_json: str, mode: str = "PERMISSIVE") -> DataFrame:
+def decoded_trade_stream(messages: DataFrame, schema_json: str, mode: str = "FAILFAST") -> DataFrame:
     """Trade columns decoded from a topic stream, keeping the topic position."""
     return M.decode_trades(messages, schema_json, mode)
 
 
 def start_decode(messages: DataFrame, schema_json: str, fields: Sequence[str], sink: str,
                  checkpoint: str, trigger: str = DEFAULT_TRIGGER,
-                 mode: str = "PERMISSIVE") -> StreamingQuery:
+                 mode: str = "FAILFAST") -> StreamingQuery:
     """Decode a topic continuously into a Parquet table of records."""
     decoded = (M.decode_payload(messages, schema_json, mode=mode)
                .select("topic_partition", "topic_offset",
@@ -73,15 +74,16 @@ def start_decode(messages: DataFrame, schema_json: str, fields: Sequence[str], s
 
 
 def start_feed_normalize(feed: DataFrame, sink: str, checkpoint: str,
-                         trigger: str = DEFAULT_TRIGGER, exchange: str = "BINANCE") -> StreamingQuery:
+                         trigger: str = DEFAULT_TRIGGER, exchange: str = "BINANCE",
+                         mode: str = "FAILFAST") -> StreamingQuery:
     """Normalise the exchange feed continuously into a table of trades."""
-    return _file_sink(FD.normalize_feed(feed, exchange).select(*FD.NORMALISED),
+    return _file_sink(FD.normalize_feed(feed, exchange, mode).select(*FD.NORMALISED),
                       sink, checkpoint, trigger)
 
 
 def start_feed_publish(feed: DataFrame, schema_json: str, schema_id: int, topic: str,
                        quarantine: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
-                       mode: str = "PERMISSIVE",
+                       mode: str = "FAILFAST",
                        servers: str | None = None) -> list[StreamingQuery]:
     """Publish feed trades as framed Avro messages; quarantine malformed messages.
 
@@ -121,18 +123,22 @@ def start_candles(trades: DataFrame, table: str, checkpoint: str, trigger: str =
     """
     if table_name:
         register_candle_table(trades.sparkSession, table, table_name)
+    create_candles(trades.sparkSession, table)
     candles = C.streaming_ohlcv(trades.where(F.col("timestamp").isNotNull()), duration, slide,
                                 watermark_delay, order_by)
-    return _file_sink(candle_layout(candles), table, checkpoint, trigger, [DAY, TICKER_PART])
+    writer = (candles.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, epoch: append_candles(df, table)))
+    return with_trigger(writer, trigger).start()
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, root: str, checks: Sequence[Q.Check],
-                 audit_log: str | None = None) -> None:
+                 audit_log: str | None = None, job: str = "") -> None:
     """Filter, audit and route one micro-batch, then append it to its table.
 
     An empty batch is skipped.  Rows already stored (same topic position) are
     not appended again, so replaying a batch id after a failure adds nothing.
-    The per-batch counts go to ``audit_log`` (overwritten per batch id).
+    The per-batch counts go to ``audit_log``, overwritten per job and batch id:
+    batch ids start again with each new checkpoint, so ``job`` tells runs apart.
     """
     if "batch_id" not in batch.columns:
         batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -147,9 +153,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, checks: Sequence[Q.
                              counted=F.coalesce(is_valid_trade(), F.lit(False)),
                              names=AUDIT_NAMES)
             delivered = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("delivered"))
-            (counts.join(delivered, "batch_id")
+            (counts.join(delivered, "batch_id").withColumn("job", F.lit(job))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(audit_log))
+             .partitionBy("job", "batch_id").parquet(audit_log))
     finally:
         batch.unpersist()
 
@@ -166,9 +172,11 @@ def start_ingest(trades: DataFrame, root: str, checkpoint: str,
     """
     if table_names:
         register_trade_tables(trades.sparkSession, root, *table_names)
+    create_trades(trades.sparkSession, root)
     suite = Q.default_suite() if checks is None else list(checks)
+    job = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
     writer = (trades.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: ingest_batch(df, epoch, root, suite, audit_log)))
+              .foreachBatch(lambda df, epoch: ingest_batch(df, epoch, root, suite, audit_log, job)))
     return with_trigger(writer, trigger).start()
 
 
@@ -176,7 +184,7 @@ def keep_valid_batch(batch: DataFrame, sink: str) -> None:
     """Append the distinct valid trades of a micro-batch not stored yet."""
     kept = distinct_deliveries(batch.where(is_valid_trade()).select(*TRADE_COLUMNS))
     append_new(with_day(kept), sink, POSITION, [DAY],
-               schema=with_day(kept).schema, prune_on=DAY)
+               schema=with_day(kept).schema, prune_on=DAY, ordered="topic_offset")
 
 
 def start_valid_trades(ticks: DataFrame, sink: str, checkpoint: str,

@@ -72,7 +72,7 @@ CASES = [  # made-up feed messages
 @pytest.mark.parametrize("text,want", CASES)
 def test_feed_message_cases(spark, text, want):
     df = spark.createDataFrame([(1, 0, text)], "conn_id long, recv_seq long, value string")
-    rows = FD.normalize_feed(df).collect()
+    rows = FD.normalize_feed(df, mode="PERMISSIVE").collect()
     if want is None:
         assert rows == [] and FD.feed_errors(df).count() == 1
     else:

@@ -48,10 +48,10 @@ def test_restart_resumes_without_loss_or_repeats(spark, tmp_path, sf_small):
     first, second = feed.where("recv_seq % 2 = 0"), feed.where("recv_seq % 2 = 1")
     first.write.parquet(f"{src}/part1")
     stream = spark.readStream.schema(schemas.FEED_MESSAGES).parquet(f"{src}/part*")
-    J.drain(J.start_feed_normalize(stream, sink, ck, J.AVAILABLE_NOW))
-    J.drain(J.start_feed_normalize(stream, sink, ck, J.AVAILABLE_NOW))
+    J.drain(J.start_feed_normalize(stream, sink, ck, J.AVAILABLE_NOW, mode="PERMISSIVE"))
+    J.drain(J.start_feed_normalize(stream, sink, ck, J.AVAILABLE_NOW, mode="PERMISSIVE"))
     second.write.parquet(f"{src}/part2")
-    J.drain(J.start_feed_normalize(stream, sink, ck, J.AVAILABLE_NOW))
+    J.drain(J.start_feed_normalize(stream, sink, ck, J.AVAILABLE_NOW, mode="PERMISSIVE"))
     _same(spark.read.parquet(sink), FP.feed_normalize(spark, sf_small), ["conn_id", "recv_seq"])
 
 
