@@ -98,7 +98,7 @@ def fit(texts: pa.Array, grades: np.ndarray, rounds: int = 150, rate: float = 0.
     return GradeModel(point[:size].astype(np.float32), cuts)
 
 
-def grade_documents(docs: DataFrame, labels: DataFrame, grade, least: int = 1, sample: int = 2500,
+def grade_documents(docs: DataFrame, labels: DataFrame, grade, least: int = 1, sample: int = 1500,
                     id: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Expected grade of every text, and whether it likely reaches grade ``least``.
 

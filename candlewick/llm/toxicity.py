@@ -18,6 +18,7 @@ from candlewick.llm.tasks import per_text
 BITS = 18
 WINDOW, STRIDE = 32, 16
 INPUTS, HIDDEN = 6, 8
+FOLDS = 4
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -117,19 +118,19 @@ class Scorer:
         return _sigmoid(np.maximum.reduceat(logits, np.searchsorted(rows, np.arange(len(texts)))).astype(np.float64))
 
 
-def _leanings(parts: list[pa.Array], toxic: np.ndarray) -> np.ndarray:
-    """For each hashed feature, how far its toxic texts exceed what chance gives, in log scale."""
+def _counts(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Clean and toxic texts that have each hashed feature."""
     counts = np.zeros((2, INPUTS, 1 << BITS), np.float32)
-    done = 0
-    for texts in parts:
-        t = W.Texts(texts)
-        label = toxic[done:done + t.rows].astype(np.int64)
-        done += t.rows
-        for i, h in enumerate(word_features(t)):
-            seen = np.unique(t.word_rows << BITS | (h >> np.uint64(64 - BITS)).astype(np.int64), sorted=True)
-            np.add.at(counts, (label[seen >> BITS], i, seen & (1 << BITS) - 1), 1)
-    total = counts.sum(axis=0)
-    chance = total * toxic.mean()
+    t = W.Texts(texts)
+    for i, h in enumerate(word_features(t)):
+        seen = np.unique(t.word_rows << BITS | (h >> np.uint64(64 - BITS)).astype(np.int64))
+        np.add.at(counts, (toxic[seen >> BITS].astype(np.int64), i, seen & (1 << BITS) - 1), 1)
+    return counts
+
+
+def _leanings(counts: np.ndarray, share: float) -> np.ndarray:
+    """For each hashed feature, how far its toxic texts exceed what chance gives, in log scale."""
+    chance = counts.sum(axis=0) * share
     z = (counts[1] - chance) / np.sqrt(chance + 1)
     return np.sign(z) * np.log1p(np.abs(z))
 
@@ -140,15 +141,21 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 24, least_steps: int =
     Of each text only its worst window by the current model is learned from: one window
     makes a text toxic, and a clean text's worst window must still be clean.
     """
-    parts = [b["text"] for b in W.slices(pa.record_batch([texts], names=["text"]), "text")]
-    scorer = Scorer(_leanings(parts, toxic), Network())
-    inputs = [scorer.windows(p) for p in parts]
+    size = min(W.SLICE_BYTES, texts.nbytes // (2 * FOLDS) + 1)
+    parts = [b["text"] for b in W.slices(pa.record_batch([texts], names=["text"]), "text", size)]
     base = np.cumsum([0, *map(len, parts)])
+    folds = np.zeros((FOLDS, 2, INPUTS, 1 << BITS), np.float32)
+    for i, part in enumerate(parts):
+        folds[i % FOLDS] += _counts(part, toxic[base[i]:base[i + 1]])
+    total, share = folds.sum(axis=0), toxic.mean()
+    # The network sees each text as if it were new: through what the other folds say of its words.
+    others = [Scorer(_leanings(total - f, share), Network()) for f in folds]
+    inputs = [others[i % FOLDS].windows(part) for i, part in enumerate(parts)]
+    scorer = Scorer(_leanings(total, share), Network())
     rng, p = np.random.default_rng(seed), scorer.network.p
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    step, size = 0, 128
+    step, size = 0, 128  # of a batch
     epochs = max(epochs, -(-least_steps * size // len(texts)))
-    balance = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())).astype(np.float32)
     for epoch in range(epochs):
         if epoch % max(4, epochs // 6) == 0:
             xs, theres, labels = [], [], []
@@ -165,7 +172,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 24, least_steps: int =
         for i in range(0, len(order), size):
             some = order[i:i + size]
             grad = scorer.network.gradient(x[:, some], there[:, some], label[some],
-                                           balance[some] / len(some))
+                                           np.full(len(some), 1 / len(some), np.float32))
             step += 1
             for k, g in grad.items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
