@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHE = 600_000  # pieces that a worker remembers between slices
+CACHE = 1_200_000  # pieces that a worker remembers between slices
 SLICE_BYTES = 4 << 20
 
 _SPACE, _BREAK, _OTHER, _MARK, _DIGIT, _LETTER, _LEAD, _TRAIL = range(8)
@@ -53,18 +53,20 @@ def _cuts(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _learn(tokenizer: Tokenizer, known: dict, pieces: list[str], kind: np.dtype) -> None:
-    """Encode new pieces, most of them in long lines with a break that no piece has."""
-    ids = tokenizer.encode("a\n0\na", add_special_tokens=False).ids[1:-1]
-    mark, around = ids[len(ids) // 2], len(ids) // 2
-    plain = [p for p in pieces if "0" not in p and "\n" not in p and p[-1:].isalpha()]
+    """Encode new pieces, most of them in long lines with a zero between each two.
+
+    A zero next to letters is a token of its own, which pieces without zeros never have.
+    """
+    mark = tokenizer.encode("a0a", add_special_tokens=False).ids[1]
+    plain = [p for p in pieces if "0" not in p and p[-1:].isalpha() and not p[:1].isnumeric()]
     for i in range(0, len(plain), 10_000):
         part = plain[i:i + 10_000]
-        flat = np.array(tokenizer.encode_batch_fast(["\n0\n".join(part)], add_special_tokens=False)[0].ids, kind)
+        flat = np.array(tokenizer.encode_batch_fast(["0".join(part)], add_special_tokens=False)[0].ids, kind)
         breaks = np.flatnonzero(flat == mark)
-        start = np.concatenate([[0], breaks + around + 1]) * kind.itemsize
-        end = np.append(breaks - around, len(flat)) * kind.itemsize
+        start = np.append(0, breaks + 1) * kind.itemsize
+        end = np.append(breaks, len(flat)) * kind.itemsize
         coded = flat.tobytes()
-        known.update(zip(part, [coded[a:b] for a, b in zip(start.tolist(), end.tolist())]))
+        known.update(zip(part, [coded[a:b] for a, b in zip(start.tolist(), end.tolist())], strict=True))
     other = [p for p in pieces if p not in known]
     for piece, e in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False)):
         known[piece] = array(kind.char, e.ids).tobytes()
