@@ -40,23 +40,21 @@ def parse_trade(value: Column | str) -> Column:
     bad_field).  Size is q truncated toward zero.
     """
     text = F.col(value) if isinstance(value, str) else value
-    # Text after the object must not pass: as a list, the message has exactly one element.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    v = F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
+    v = F.try_parse_json(text)
+    # The parser ignores text after the object; as a list, the message must have one element.
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     vs, vp, vq, ve = (F.variant_get(v, f"$.{k}", "variant") for k in ("s", "p", "q", "E"))
     ts_, te = _type(vs), _type(ve)
     p_text, q_text = _decimal_text(vp), _decimal_text(vq)
     price = p_text.try_cast("double")
-    whole = F.regexp_extract(q_text, r"^[+-]?[0-9]*", 0)
-    scaled = F.coalesce(q_text.try_cast("decimal(38,18)").try_cast("long"),
-                        q_text.try_cast("double").try_cast("long"))
-    size = (F.when(q_text.rlike("[eE]"), scaled)
-            .when(whole.rlike("[0-9]"), whole.try_cast("long"))
-            .when(q_text.isNotNull(), F.lit(0).cast("long")))
+    # Without an exponent, the digits after the point go before any number is rounded.
+    whole = F.regexp_replace(q_text, r"^([+-]?)([0-9]*)[.][0-9]*$", "$10$2")
+    size = F.coalesce(whole.try_cast("decimal(38,18)").try_cast("long"),
+                      whole.try_cast("double").try_cast("long"))
     epoch = F.when(te.isin(*INTEGER_TYPES), F.try_variant_get(ve, "$", "long"))
     millis = F.when(epoch.between(*EPOCH_MILLIS), epoch)
     missing = vs.isNull() | vp.isNull() | vq.isNull() | ve.isNull()
-    reason = (F.when(v.isNull(), F.lit("invalid_json"))
+    reason = (F.when(v.isNull() | ~F.coalesce(one, F.lit(False)), F.lit("invalid_json"))
               .when(missing, F.lit("missing_field"))
               .when((ts_ != "STRING") | price.isNull() | size.isNull() | millis.isNull(),
                     F.lit("bad_field")))

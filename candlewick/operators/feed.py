@@ -13,7 +13,8 @@ NORMALISED = ["conn_id", "recv_seq", "ticker", "price", "size", "exchange", "tim
 
 def parse_feed(messages: DataFrame, value: str = "value", exchange: str = "BINANCE") -> DataFrame:
     """Add the parsed trade fields, the venue constant and ``reason`` to every message."""
-    return (messages.withColumn("_t", parse_trade(value))
+    # The one-element list keeps the parse from being repeated for each use of a field.
+    return (messages.select("*", F.explode(F.array(parse_trade(value))).alias("_t"))
             .select("*", *[F.col(f"_t.{c}").alias(c) for c in
                            ("ticker", "price", "size", "timestamp", "quantity", "reason")])
             .drop("_t")
