@@ -43,6 +43,11 @@ def _first_last(order_by: Sequence[str], price: str = "price"):
     return F.min(keyed).alias("_first"), F.max(keyed).alias("_last")
 
 
+def _total_size() -> Column:
+    """Sum of sizes that corrupt values cannot overflow; a candle's volume is null beyond BIGINT."""
+    return F.sum(F.col("size").cast("decimal(19,0)"))
+
+
 _BIAS = {T.IntegerType(): (2 ** 31, 10), T.LongType(): (2 ** 63, 20)}
 
 
@@ -121,7 +126,7 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
         rows = distinct_deliveries(rows)
     packed = _pane_order_key(rows, order_by, event_time, pane_size)
     stats = [F.max("price").alias("_high"), F.min("price").alias("_low"),
-             F.sum("size").alias("_volume")]
+             _total_size().alias("_volume")]
     if packed is not None:
         ordered = F.when(F.col("price").isNotNull(), packed)
         panes = rows.groupBy(key, "_pane", "_from").agg(
@@ -162,7 +167,7 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
         F.timestamp_micros(F.col("_start") + F.lit(d)).alias("window_end"),
         F.col(key).alias("ticker") if key != "ticker" else F.col("ticker"),
         open_, F.col("high"), F.col("low"), close,
-        F.col("volume").cast("long").alias("volume"))
+        F.col("volume").try_cast("long").alias("volume"))
 
 
 def closed_by(candles: DataFrame, watermark: Column) -> DataFrame:
@@ -202,7 +207,7 @@ def streaming_ohlcv(trades: DataFrame, duration: str = "1 minute", slide: str =
     offset = to_micros(event_time) - F.unix_micros(F.col("_w.start"))
     packed = _packed_order_key(windowed, order_by, event_time, offset, micros(duration))
     stats = [F.max("price").alias("high"), F.min("price").alias("low"),
-             F.sum("size").alias("volume")]
+             _total_size().alias("volume")]
     if packed is not None:
         # Order within a window packed into one decimal: the state stays in a
         # hash aggregate.
@@ -218,7 +223,7 @@ def streaming_ohlcv(trades: DataFrame, duration: str = "1 minute", slide: str =
     return agg.select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
         F.col(key).alias("ticker"), open_, "high", "low", close,
-        F.col("volume").cast("long").alias("volume"))
+        F.col("volume").try_cast("long").alias("volume"))
 
 
 __all__ = ["ohlcv", "closed_by", "anomalies", "streaming_ohlcv", "earliest_open_start"]

@@ -23,17 +23,6 @@ def distinct_deliveries(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def first_per_position(df: DataFrame) -> DataFrame:
-    """One row per topic position, values kept bit for bit.
-
-    Grouping keys are normalised (-0.0 becomes 0.0), so where values must
-    survive exactly, as when re-encoding trades, copies are collapsed by
-    position instead of by value.
-    """
-    others = [F.first(c).alias(c) for c in df.columns if c not in POSITION]
-    return df.groupBy(*POSITION).agg(*others).select(*df.columns)
-
-
 def project_trades(decoded: DataFrame, record: str = "record",
                    keep: list[str] | None = None, with_exchange: bool = True) -> DataFrame:
     """Flatten a decoded trade struct into typed trade columns, in wire order.

@@ -13,7 +13,7 @@ from candlewick.operators import candles as C
 from candlewick.operators import watermark as WM
 from candlewick.operators.trades import POSITION, distinct_deliveries, valid_trades
 from candlewick.session import run_dir
-from candlewick.sinks.candles import read_candles, write_candles
+from candlewick.sinks.candles import append_candles, create_candles, read_candles, write_candles
 from candlewick.sources.tables import trade_ticks
 
 ARRIVAL_ORDER = ("arrival_time", "topic_partition", "topic_offset")
@@ -88,21 +88,34 @@ def late_trade_drops(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("wm_before_us") - F.unix_micros("timestamp")).alias("lateness")))
 
 
-def candle_replay(spark: SparkSession, folder: str) -> DataFrame:
+def replayed_candles(ticks: DataFrame) -> DataFrame:
     """What the streaming candle job emits over the delivered batches, in batch order.
 
     Each trade counts only in windows still open under the watermark of its
     batch; only windows closed by the final watermark are emitted.
     """
-    ticks = trade_ticks(spark, folder)
     trades = _with_watermark_before(ticks.where(F.col("timestamp").isNotNull()))
     cut = C.earliest_open_start(F.col("wm_before_us"), "1 minute", "10 seconds")
     candles = _candles(trades, earliest_start=cut)
     return C.closed_by(candles, F.timestamp_micros(WM.final_watermark_us(ticks)))
 
 
-def candle_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the candle table in batch from every delivered trade and return it."""
-    path = f"{run_dir(spark, 'candle_backfill')}/market_candles"
-    write_candles(ohlcv_sliding(spark, folder), path)
-    return read_candles(spark, path)
+def candle_replay(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append the candles of a replay to ``table``, by default a new one, and return the table.
+
+    Candles that the table has already are never updated, so a repeated replay changes nothing.
+    """
+    table = table or f"{run_dir(spark, 'candle_replay')}/market_candles"
+    append_candles(replayed_candles(trade_ticks(spark, folder)), table)
+    return read_candles(spark, table)
+
+
+def candle_backfill(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Rebuild candles in batch from every delivered trade and return the whole ``table``.
+
+    The days and tickers covered are replaced; by default the table is a new one.
+    """
+    table = table or f"{run_dir(spark, 'candle_backfill')}/market_candles"
+    create_candles(spark, table)
+    write_candles(ohlcv_sliding(spark, folder), table)
+    return read_candles(spark, table)

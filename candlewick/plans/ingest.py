@@ -22,12 +22,11 @@ from candlewick.operators.routing import kept_trades as _kept
 from candlewick.operators.trades import distinct_deliveries, is_valid_trade, stamp
 from candlewick.operators.trades import rejected_trades as reject
 from candlewick.session import run_dir
-from candlewick.sinks.tables import DAY, with_day
-from candlewick.sinks.trades import stored_trades, write_routed
+from candlewick.sinks.tables import DAY, append_new, with_day
+from candlewick.sinks.trades import create_trades, stored_trades, write_routed
 from candlewick.sources.tables import trade_ticks
 
 
-
 def valid_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct deliveries that pass the ingest filter."""
     return _kept(trade_ticks(spark, folder))
@@ -75,22 +74,25 @@ def batch_audit_empty_suite(spark: SparkSession, folder: str) -> DataFrame:
     return audit_batches(trade_ticks(spark, folder), []).select("batch_id", "n_rows", "success")
 
 
-def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile each batch: delivered, distinct, dropped and kept rows, and where they went."""
+def batch_counts(ticks: DataFrame, checks: Sequence[Q.Check]) -> DataFrame:
+    """Per batch: delivered, distinct, dropped and kept rows, and kept rows that break a check."""
     valid = F.coalesce(is_valid_trade(), F.lit(False))
-    per_position = deliveries(trade_ticks(spark, folder))
-    suite = Q.default_suite()
     broken = F.lit(False)
-    for check in suite:
+    for check in checks:
         broken = broken | F.coalesce(check.broken(), F.lit(False))
-    counts = per_position.groupBy("batch_id").agg(
+    return deliveries(ticks).groupBy("batch_id").agg(
         F.sum("copies").alias("delivered"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(~valid).alias("dropped"),
         F.count_if(valid).alias("kept"),
-        F.count_if(valid & broken).alias("_violations"))
+        F.count_if(valid & broken).alias("violations"))
+
+
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile each batch: delivered, distinct, dropped and kept rows, and where they went."""
+    counts = batch_counts(trade_ticks(spark, folder), Q.default_suite())
     destination = (F.when(F.col("kept") == 0, F.lit(None).cast("string"))
-                   .when(F.col("_violations") == 0, F.lit("accepted"))
+                   .when(F.col("violations") == 0, F.lit("accepted"))
                    .otherwise(F.lit("dead_letter")))
     return counts.select("batch_id", "delivered", "distinct_rows", "dropped", "kept",
                          destination.alias("destination"))
@@ -110,20 +112,29 @@ def ticker_violation_report(spark: SparkSession, folder: str) -> DataFrame:
                                    F.countDistinct("batch_id").alias("batches")))
 
 
-def _ingest(spark: SparkSession, folder: str, checks: Sequence[Q.Check], name: str) -> DataFrame:
-    root = f"{run_dir(spark, name)}/trades"
-    write_routed(route_batches(trade_ticks(spark, folder), checks), root)
-    return stored_trades(spark, root)
+def ingest_delivered(ticks: DataFrame, checks: Sequence[Q.Check], root: str) -> DataFrame:
+    """Ingest delivered batches into the tables under ``root`` and return all rows stored there.
+
+    ``root/trades`` holds the accepted and dead-letter tables, ``root/batch_counts`` one row of
+    counts for each batch.  Both are created if absent.  What an earlier run stored stays as it
+    is, so a job that stopped half-way, or runs again over the same batches, adds only what lacks.
+    """
+    spark = ticks.sparkSession
+    create_trades(spark, f"{root}/trades")
+    write_routed(route_batches(ticks, checks), f"{root}/trades")
+    append_new(batch_counts(ticks, checks), f"{root}/batch_counts", ["batch_id"], [], ordered="batch_id")
+    return stored_trades(spark, f"{root}/trades")
 
 
-def trade_ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every delivered batch under the trade suite and return the rows written."""
-    return _ingest(spark, folder, Q.default_suite(), "trade_ingest_batches")
+def trade_ingest_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ingest every delivered batch under the trade suite into ``root``, by default a new folder."""
+    return ingest_delivered(trade_ticks(spark, folder), Q.default_suite(),
+                            root or run_dir(spark, "trade_ingest_batches"))
 
 
 def ingest_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest with an empty suite: every kept row is accepted."""
-    return _ingest(spark, folder, [], "ingest_as_written")
+    return ingest_delivered(trade_ticks(spark, folder), [], run_dir(spark, "ingest_as_written"))
 
 
 def ingest_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:

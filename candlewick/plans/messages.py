@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candlewick import schemas
 from candlewick.operators import candles as C
 from candlewick.operators import messages as M
-from candlewick.operators.trades import POSITION, first_per_position
+from candlewick.operators.trades import POSITION, distinct_deliveries
 from candlewick.session import run_dir
 from candlewick.sources import registry as R
 from candlewick.sources.tables import (schema_registry, sentiment_messages, trade_messages,
@@ -76,10 +76,14 @@ def decode_by_schema_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encodable_trades(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct delivered trades as framed schema-1 messages, and the rows left out."""
+    """Distinct delivered trades as framed schema-1 messages, and the rows left out.
+
+    Copies are removed after encoding: the bytes keep -0.0, which grouping by the
+    price itself would turn into 0.0.
+    """
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
-    ticks = first_per_position(trade_ticks(spark, folder))
-    return M.encode_records(ticks, text, TRADE_SCHEMA_ID)
+    good, bad = M.encode_records(trade_ticks(spark, folder), text, TRADE_SCHEMA_ID)
+    return distinct_deliveries(good.select(*POSITION, "value")), distinct_deliveries(bad)
 
 
 def trade_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,21 +93,21 @@ def trade_encode(spark: SparkSession, folder: str) -> DataFrame:
     """
     good, bad = encodable_trades(spark, folder)
     bad.write.mode("errorifexists").parquet(f"{run_dir(spark, 'trade_encode')}/quarantine")
-    return good.select("topic_partition", "topic_offset", "value")
+    return good
 
 
 def wire_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Trades encoded to framed messages and decoded again."""
     text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
     good, _ = encodable_trades(spark, folder)
-    return M.decode_trades(good.select("topic_partition", "topic_offset", "value"), text, "PERMISSIVE")
+    return M.decode_trades(good, text, "PERMISSIVE")
 
 
 def trade_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish encodable trades to a message folder, quarantining the rest; return the topic."""
     base = run_dir(spark, "trade_publish")
     good, bad = encodable_trades(spark, folder)
-    write_topic(good.select(*POSITION, "value"), f"{base}/topic")
+    write_topic(good, f"{base}/topic")
     bad.write.mode("errorifexists").parquet(f"{base}/quarantine")
     return read_topic(spark, f"{base}/topic").select(*POSITION, "value")
 

@@ -107,7 +107,7 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_cols: Seq
                                       | F.col(prune_on).isin([v for v in values if v is not None]))
         if ordered:
             low, high = df.agg(F.min(ordered), F.max(ordered)).first()
-            existing = existing.where(F.col(ordered).between(low, high))
+            existing = existing.where(F.col(ordered).isNull() | F.col(ordered).between(low, high))
         old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in key])
         same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in key])
         _write_parts(df.join(old, same, "left_anti"), path, partition_cols)

@@ -2,8 +2,12 @@
 
 import pytest
 
+from candlewick.operators.quality import default_suite
+from candlewick.operators.routing import route_batches
 from candlewick.plans import candles as CP
 from candlewick.plans import ingest as IP
+from candlewick.plans import messages as MP
+from candlewick.sources.tables import trade_ticks
 
 
 def _plan(df) -> str:
@@ -12,7 +16,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("job", [CP.ohlcv_sliding, CP.ohlcv_tumbling, CP.ohlcv_five_minute,
                                  CP.candles_closed_final, IP.batch_audit, IP.ingest_counts,
-                                 IP.check_price_range])
+                                 IP.check_price_range, MP.trade_encode, MP.wire_roundtrip])
 def test_reductions_are_hash_aggregates(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
     assert "HashAggregate" in plan
@@ -30,6 +34,6 @@ def test_candle_scan_reads_only_the_columns_it_needs(spark, sf_small):
 def test_no_explicit_broadcast_of_derived_tables(spark, sf_small):
     # Verdict and watermark tables are joined without hints; adaptive execution
     # decides at run time from their measured size.
-    for job in (IP.trade_ingest_batches, CP.candle_replay, CP.late_trade_drops):
-        df = job(spark, sf_small)
+    ticks = trade_ticks(spark, sf_small)
+    for df in (route_batches(ticks, default_suite()), CP.replayed_candles(ticks), CP.late_trade_drops(spark, sf_small)):
         assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()

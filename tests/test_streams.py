@@ -68,11 +68,11 @@ def test_ingest_stream_routes_whole_batches(spark, tmp_path, sf_small):
 def test_candle_stream_emits_closed_candles_once(spark, sf_small):
     got = S.candle_stream(spark, sf_small)
     assert got.groupBy("window_start", "ticker").count().where("count > 1").count() == 0
-    batch = MP.message_candles(spark, sf_small)
-    # Every streamed candle is a batch candle over the same messages, unless late
-    # trades were dropped from it; most candles agree exactly.
-    agree = got.join(batch, got.columns).count()
-    assert agree >= 0.9 * got.count()
+    # One file is one micro-batch, so no trade is late: exactly the batch candles closed by the end.
+    last = MP.trade_decode(spark, sf_small).agg(F.max("timestamp")).first()[0]
+    closed = MP.message_candles(spark, sf_small).where(
+        F.col("window_end") <= F.date_trunc("millisecond", F.lit(last)) - F.expr("interval 2 minutes"))
+    _same(got, closed, ["window_start", "ticker"])
 
 
 def test_end_to_end_produces_candles(spark, sf_small):
@@ -94,7 +94,7 @@ def test_candle_backfill_rerun_is_unchanged(spark, tmp_path, sf_small):
 
 def test_ingest_audit_log_reconciles(spark, sf_small):
     log = S.ingest_audit_log(spark, sf_small).collect()
-    assert log
+    assert sum(r.delivered for r in log) == MP.trade_decode(spark, sf_small).count()
     for r in log:
         assert r.n_rows <= r.delivered
         assert r.success == (r.price_violations + r.ticker_violations == 0)
