@@ -97,27 +97,21 @@ def earliest_open_start(watermark_us: Column, duration: str | int, slide: str |
 def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int = "10 seconds",
           order_by: Sequence[str] = DEFAULT_ORDER, key: str = "ticker",
           event_time: str = "timestamp", distinct_on: Sequence[str] | None = None,
-          earliest_start: Column | None = None) -> DataFrame:
+          cuts: DataFrame | None = None) -> DataFrame:
     """Candles per (window, key) over all rows with an event time.
 
     Windows are [start, start + duration) with start a multiple of ``slide``
     since the epoch.  ``distinct_on`` names the columns identifying a row, so
-    replayed copies count once.  ``earliest_start`` (a column in epoch
-    microseconds) drops a row from every window starting before it, which is
-    how a watermark treats a late trade.
+    replayed copies count once.  ``cuts`` (batch_id, earliest_start in epoch
+    microseconds) drops a batch's rows from every window starting before its
+    cut, which is how a watermark treats late trades.
     """
     d, s = micros(duration), micros(slide)
     pane_size = gcd(d, s)
-    us = to_micros(event_time)
-    pane = floor_to(us, pane_size)
-    first_start = floor_to(pane - F.lit(d), s) + F.lit(s)
-    if earliest_start is not None:
-        first_start = F.greatest(first_start, earliest_start)
+    by = [key, "_pane"] if cuts is None else [key, "_pane", "batch_id"]
     rows = (trades.where(F.col(event_time).isNotNull())
-            .withColumn("_pane", pane)
-            .withColumn("_from", first_start))
-    needed = dict.fromkeys([key, event_time, "price", "size", *order_by, *(distinct_on or []),
-                            "_pane", "_from"])
+            .withColumn("_pane", floor_to(to_micros(event_time), pane_size)))
+    needed = dict.fromkeys([*by, event_time, "price", "size", *order_by, *(distinct_on or [])])
     rows = rows.select(*needed)
     if distinct_on:
         # Replayed copies are removed on their (near unique) position first;
@@ -129,26 +123,31 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
              _total_size().alias("_volume")]
     if packed is not None:
         ordered = F.when(F.col("price").isNotNull(), packed)
-        panes = rows.groupBy(key, "_pane", "_from").agg(
+        panes = rows.groupBy(*by).agg(
             F.min_by("price", ordered).alias("_open"), F.max_by("price", ordered).alias("_close"),
             F.min(ordered).alias("_okey"), F.max(ordered).alias("_ckey"), *stats)
-        if earliest_start is None:
+        if cuts is None:
             # One partial per pane, and panes do not overlap in time: the
             # earliest pane holding a price opens and the latest closes.
             priced = F.when(F.col("_open").isNotNull(), F.col("_pane"))
             first = F.min_by("_open", priced).alias("open")
             last = F.max_by("_close", priced).alias("close")
         else:
-            # Late rows split a pane into several partials: order by pane, then
-            # by the packed position within it.
+            # A pane has one partial per batch: order by pane, then by the
+            # packed position within it.
             first = F.min(F.when(F.col("_open").isNotNull(),
                                  F.struct("_pane", "_okey", "_open"))).alias("_f")
             last = F.max(F.when(F.col("_close").isNotNull(),
                                 F.struct("_pane", "_ckey", "_close"))).alias("_l")
     else:
         f, l_ = _first_last(order_by)
-        panes = rows.groupBy(key, "_pane", "_from").agg(f, l_, *stats)
+        panes = rows.groupBy(*by).agg(f, l_, *stats)
         first, last = F.min("_first").alias("_first"), F.max("_last").alias("_last")
+    first_start = floor_to(F.col("_pane") - F.lit(d), s) + F.lit(s)
+    if cuts is not None:
+        panes = panes.join(cuts, "batch_id", "left")
+        first_start = F.greatest(first_start, "earliest_start")
+    panes = panes.withColumn("_from", first_start)
     last_start = floor_to(F.col("_pane"), s)
     windows = (panes.where(F.col("_from") <= last_start)
                .withColumn("_start", F.explode(F.sequence(F.col("_from"), last_start,
@@ -158,7 +157,7 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
         F.sum("_volume").alias("volume"))
     if packed is None:
         open_, close = F.col("_first.p").alias("open"), F.col("_last.p").alias("close")
-    elif earliest_start is None:
+    elif cuts is None:
         open_, close = F.col("open"), F.col("close")
     else:
         open_, close = F.col("_f._open").alias("open"), F.col("_l._close").alias("close")

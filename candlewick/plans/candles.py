@@ -20,9 +20,8 @@ ARRIVAL_ORDER = ("arrival_time", "topic_partition", "topic_offset")
 
 
 def _candles(trades: DataFrame, duration="1 minute", slide="10 seconds",
-             order_by=C.DEFAULT_ORDER, earliest_start=None) -> DataFrame:
-    return C.ohlcv(trades, duration, slide, order_by=order_by, distinct_on=POSITION,
-                   earliest_start=earliest_start)
+             order_by=C.DEFAULT_ORDER, cuts=None) -> DataFrame:
+    return C.ohlcv(trades, duration, slide, order_by=order_by, distinct_on=POSITION, cuts=cuts)
 
 
 def ohlcv_sliding(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +93,9 @@ def replayed_candles(ticks: DataFrame) -> DataFrame:
     Each trade counts only in windows still open under the watermark of its
     batch; only windows closed by the final watermark are emitted.
     """
-    trades = _with_watermark_before(ticks.where(F.col("timestamp").isNotNull()))
     cut = C.earliest_open_start(F.col("wm_before_us"), "1 minute", "10 seconds")
-    candles = _candles(trades, earliest_start=cut)
+    cuts = WM.batch_watermarks(ticks).select("batch_id", cut.alias("earliest_start"))
+    candles = _candles(ticks, cuts=cuts)
     return C.closed_by(candles, F.timestamp_micros(WM.final_watermark_us(ticks)))
 
 
