@@ -37,11 +37,6 @@ def floor_to(us: Column, step: int) -> Column:
     return us - F.pmod(us, F.lit(step))
 
 
-def floor_millis(ts: Column | str) -> Column:
-    """An instant floored to whole milliseconds."""
-    return F.timestamp_micros(floor_to(to_micros(ts), 1_000))
-
-
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     day = MICROS["day"]

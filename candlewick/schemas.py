@@ -5,14 +5,6 @@ from pyspark.sql import types as T
 # Trade as it travels on the topic (field order of the registered record).
 TRADE_FIELDS = ["ticker", "price", "size", "exchange", "timestamp"]
 
-TRADE = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("size", T.LongType()),
-    T.StructField("exchange", T.StringType()),
-    T.StructField("timestamp", T.TimestampType()),
-])
-
 # Trades as delivered to the ingest job, one row per message of a micro-batch.
 TRADE_TICKS = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -63,13 +55,6 @@ CANDLE = T.StructType([
     T.StructField("volume", T.LongType()),
 ])
 
-SENTIMENT = T.StructType([
-    T.StructField("source", T.StringType()),
-    T.StructField("headline", T.StringType()),
-    T.StructField("sentiment_score", T.FloatType()),
-    T.StructField("created_at", T.TimestampType()),
-])
-
 # Columns of the accepted and dead-letter tables: the trade, its source
 # position (which makes appends idempotent) and the ingest stamp.  Feed
 # connections serve as partitions too, so the position is wide.
