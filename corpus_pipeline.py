@@ -23,8 +23,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the least id."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
+    """Keep one document of each group linked by a similarity of 0.8 or more: the one with the least id."""
+    kept = near_duplicates.near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
     return (docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi"))
 
 

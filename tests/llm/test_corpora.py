@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from candlewick.llm import near_duplicates, packing, quality, sharding, token_files, toxicity
 from tests.llm.rows import empty_documents, odd_documents, prose
 
@@ -53,6 +54,16 @@ def test_near_duplicates_equal_all_pairs(spark):
             assert r["kept"] == (r["doc_id"] == r["component_id"])
 
 
+def test_pipeline_drops_copies_from_a_similarity_of_80_percent(spark):
+    rows = []
+    for i, words in enumerate([54, 45]):  # one changed word leaves 45 of 55 shingles (82 %), and 36 of 46 (78 %)
+        text = [f"{i}w{j}" for j in range(words)]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:20] + ["changed"] + text[21:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 2, 3]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rng = random.Random(8)
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(1500)]
