@@ -66,19 +66,30 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[int]:
 
 
 def fill_shards(sizes: Sequence[int], shards: int) -> list[int]:
-    """Best fit with the least capacity, to 1/10,000, that needs no more than ``shards`` bins."""
-    total = sum(sizes)
-    low, high = -(-total // shards), total
+    """Best fit with the least capacity, to 1/10,000, that needs no more than ``shards`` bins.
+
+    An item above a fair share first gets a bin of its own; what is fair then is worked out
+    anew for the other items and bins.
+    """
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    total, alone = sum(sizes), 0
+    while alone < len(order) and sizes[order[alone]] * (shards - alone) > total:
+        total, alone = total - sizes[order[alone]], alone + 1
+    rest, left = [sizes[i] for i in order[alone:]], shards - alone
+    low, high = -(-total // left) if rest else 0, total
     step = max(1, low // 10_000)
-    found = [0] * len(sizes)
-    while low <= high:
+    found = [0] * len(rest)
+    while rest and low <= high:
         middle = (low + high) // 2
-        bins = best_fit(sizes, middle)
-        if max(bins, default=0) < shards:
+        bins = best_fit(rest, middle)
+        if max(bins) < left:
             found, high = bins, middle - step
         else:
             low = middle + step
-    return found
+    out = [0] * len(sizes)
+    for i, shard in zip(order, [*range(alone), *[alone + bin for bin in found]]):
+        out[i] = shard
+    return out
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16, id: str = "doc_id",

@@ -81,6 +81,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(len(v) == 1 for v in by_text.values()) and len(rows) == docs.count()
 
 
+@pytest.mark.parametrize("large", [[1 / 3], [1 / 2], [0.4, 0.3, 0.05]])
+def test_items_above_a_fair_share_leave_no_shard_empty(large):
+    rng = random.Random(14)
+    small = [rng.randint(1, 60) for _ in range(4000)]
+    sizes = small + [int(share * sum(small) / (1 - sum(large))) for share in large]
+    used = collections.Counter()
+    for size, shard in zip(sizes, sharding.fill_shards(sizes, 16)):
+        used[shard] += size
+    assert sorted(used) == list(range(16))
+    others = sorted(used.values())[:16 - len(large)]
+    assert max(others) < 1.01 * min(others)
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = random.Random(9)
     for _ in range(50):
