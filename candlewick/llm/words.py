@@ -125,6 +125,24 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return _Ranges(hashes).hash(start, end), out
 
 
+def in_repeated_windows(t: Texts, size: int) -> np.ndarray:
+    """Marks each word inside a window of ``size`` words that its text has twice or more."""
+    keys, bounds = t.windows(size)
+    counts = np.diff(bounds)
+    keys = keys + np.repeat(mix(np.arange(1, t.rows + 1, dtype=np.uint64)), counts)
+    order = np.sort(keys)
+    twice = np.unique(order[1:][order[1:] == order[:-1]])
+    if not len(twice):
+        return np.zeros(len(t.hash), bool)
+    near = twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)]
+    at = np.flatnonzero(near == keys)
+    at = at + np.repeat(t.word_bounds[:-1] - bounds[:-1], counts)[at]
+    change = np.zeros(len(t.hash) + 1, np.int64)
+    np.add.at(change, at, 1)
+    np.add.at(change, at + size, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of the values between each two bounds."""
     total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
