@@ -15,6 +15,7 @@ from candlewick.llm import (
     packing,
     personal_data,
     quality,
+    repeated_passages,
     sharding,
     token_files,
     toxicity,
@@ -103,3 +104,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", *[count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
                         F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
                         personal_data.written(F.col("spans")).alias("spans"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes or more that occur twice, and a hash of the rest."""
+    found = repeated_passages.repeated_passages(documents(spark, folder), keep=["doc_id"])
+    return found.select("row.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

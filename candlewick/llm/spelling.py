@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +28,34 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 STRETCH = 3  # letters in which the words of a list may differ; a list has at most 90**3 + 90**2 words
 LONG = 63  # longer words may differ in a 21st of their letters, so that none has more than 21 stretches
 PER_TASK = 50_000
+HELD = 200_000  # words counted in memory at a time
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _counts(batches: Iterator[pa.RecordBatch], runs: re.Pattern) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the words in the column text, added up for as many words as fit."""
+    found = Counter()
+
+    def rows() -> pa.RecordBatch:
+        words = [w.lower() if w.isascii() else w.translate(_LOWER) for w in found]
+        return pa.record_batch([pa.array(words, pa.string()), pa.array([*found.values()], pa.int64())], ["word", "n"])
+
+    for batch in batches:
+        for part in slices(batch, "text"):
+            for value in part["text"].to_pylist():
+                found.update(runs.findall(value or ""))
+            if len(found) > HELD:
+                yield rows()
+                found.clear()
+    yield rows()
 
 
 def vocabulary(docs: DataFrame, text: str = "text", min_length: int = 7, min_count: int = 2) -> DataFrame:
     """The words of the texts with their number of occurrences: columns word and n."""
     runs = re.compile(f"{LETTERS}{{{min_length},}}")
-
-    def count(batches):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = Counter()
-                for value in part["text"].to_pylist():
-                    found.update(runs.findall(value or ""))
-                yield pa.record_batch([pa.array([*found], pa.string()), pa.array([*found.values()], pa.int64())], ["word", "n"])
-
-    lowered = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
-    return (docs.select(column(text).cast("string").alias("text")).mapInArrow(count, "word string, n long")
-            .groupBy(lowered.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    return (docs.select(column(text).cast("string").alias("text"))
+            .mapInArrow(lambda batches: _counts(batches, runs), "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
 
 def _lists(words: DataFrame, tasks: int) -> DataFrame:

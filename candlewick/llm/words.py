@@ -65,16 +65,20 @@ class _Ranges:
         return mix(raw + (end - start).astype(np.uint64))
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the bounds of each; null texts are empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
 class Texts:
     """A slice of texts: their bytes, row bounds and words."""
 
     def __init__(self, texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = True):
-        texts = pc.fill_null(texts, "").cast(pa.large_binary())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = texts.buffers()[2]
-        raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-        self.raw = raw[offsets[0]:offsets[-1]]
-        self.bounds = offsets - offsets[0]
+        self.raw, self.bounds = text_bytes(texts)
         self.rows = len(texts)
         self.separators = separators
         self.bytes = LOWER[self.raw] if lower else self.raw

@@ -21,7 +21,10 @@ def _plain(texts):
     lower = lambda w: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in w)
     counts = collections.Counter(lower(w) for t in texts for w in re.findall(r"[A-Za-zÀ-ÿ]+", t or ""))
     words = {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
-    near = {w: [v for v in words if _one_edit(w, v)] for w in words}
+    by_size = collections.defaultdict(list)
+    for w in words:
+        by_size[len(w)].append(w)
+    near = {w: [v for k in (-1, 0, 1) for v in by_size[len(w) + k] if _one_edit(w, v)] for w in words}
     form = {}
     for w, n in words.items():
         best = min(near[w], key=lambda v: (-words[v], v), default=None)
