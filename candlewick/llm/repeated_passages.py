@@ -9,6 +9,7 @@ stretches of a gram puts equal strings next to each other.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from candlewick.llm.tasks import column
 
 LENGTH, GRAM = 400, 256
 GRAMS = LENGTH - GRAM + 1  # in a string; with its gram as one symbol, a string has as many symbols
-PER_TASK = 2_000  # stretches sorted together
+PER_TASK = 200  # stretches sorted together
 LARGE = 10_000  # different stretches of one gram, beyond which their strings are counted instead
 
 
@@ -128,7 +129,9 @@ def _sorted(rows: pa.Table) -> pa.Table:
     symbols, start, of = _symbols(rows)
     stretch = np.full(len(symbols), -1)
     stretch[start] = of
+    gc.disable()  # the many small lists hold no cycles
     order = np.array(suffix_array(symbols.tolist()))
+    gc.enable()
     order = order[stretch[order] >= 0]
     strings = np.lib.stride_tricks.sliding_window_view(symbols, GRAMS)
     repeated = rows["times"].to_numpy()[stretch] > 1
@@ -235,8 +238,10 @@ def repeated_passages(docs: DataFrame, text: str = "text", keep: list[str] | Non
     strings = (open_.select("text_id", F.explode("unequal").alias("stretch")).distinct()
                .join(_repeated(stretches), "stretch").groupBy("text_id")
                .agg(F.collect_set(F.struct("stretch", "string")).alias("strings")))
-    nothing = F.lit(None).cast("array<struct<stretch: long, string: int>>")
-    marked = (open_.join(strings, "text_id", "left").select("row", "text", "equal", "strings")
-              .union(texts.where(F.coalesce(F.size("unequal"), F.lit(0)) <= 0).select("row", "text", "equal", nothing.alias("strings"))))
     found = T._parse_datatype_string("n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
-    return marked.mapInArrow(_spans, T.StructType([source.schema["row"], *found.fields]))
+    cut = (texts.where("equal is not null").join(strings, "text_id", "left")
+           .select("row", "text", "equal", "strings").mapInArrow(_spans, T.StructType([source.schema["row"], *found.fields])))
+    own = F.coalesce("text", F.lit("")).cast("binary")
+    return cut.union(texts.where("equal is null").select(
+        "row", F.octet_length(own).cast("long").alias("n_bytes"), F.array().cast(found["spans"].dataType).alias("spans"),
+        own.alias("kept")))
