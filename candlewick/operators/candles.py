@@ -26,11 +26,11 @@ from __future__ import annotations
 from math import gcd
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.functions.time import floor_to, micros, to_micros
+from candlewick.functions.time import MICROS, floor_to, micros, to_micros
 from candlewick.operators.trades import distinct_deliveries
 
 DEFAULT_ORDER = ("timestamp", "topic_partition", "topic_offset")
@@ -174,6 +174,29 @@ def closed_by(candles: DataFrame, watermark: Column) -> DataFrame:
     return candles.where(F.col("window_end") <= watermark)
 
 
+def gaps(trades: DataFrame, duration: str | int = "1 minute", slide: str | int = "10 seconds",
+         key: str = "ticker", event_time: str = "timestamp") -> DataFrame:
+    """Unbroken runs of slides without a candle between two candles of a ticker.
+
+    gap_start is the first missing window start, gap_end the next candle's, missing the number
+    of slides between them.  A candle exists at each slide whose window holds a trade, so a gap
+    follows from two successive slides with trades; no slide is generated.  Slides are looked at
+    by day, and days are joined by their first and last ones, so a busy ticker spreads over tasks.
+    """
+    d, s = micros(duration), micros(slide)
+    slides = (trades.where(F.col(event_time).isNotNull())
+              .select(key, floor_to(to_micros(event_time), s).alias("at")).distinct()
+              .withColumn("span", floor_to(F.col("at"), MICROS["day"])))
+    inside = slides.select(key, "at", F.lead("at").over(Window.partitionBy(key, "span").orderBy("at")).alias("next"))
+    spans = slides.groupBy(key, "span").agg(F.min("at").alias("first"), F.max("at").alias("at"))
+    between = spans.select(key, "at", F.lead("first").over(Window.partitionBy(key).orderBy("span")).alias("next"))
+    # The earliest window that holds a trade starts up to one duration before the trade's slide.
+    start, end = F.col("at") + F.lit(s), floor_to(F.col("next") - F.lit(d), s) + F.lit(s)
+    return (inside.union(between).select(key, start.alias("start"), end.alias("end")).where("end > start")
+            .select(key, F.timestamp_micros("start").alias("gap_start"), F.timestamp_micros("end").alias("gap_end"),
+                    ((F.col("end") - F.col("start")) / F.lit(s)).cast("long").alias("missing")))
+
+
 def anomalies(candles: DataFrame) -> DataFrame:
     """Candles distorted by unfiltered trades.
 
@@ -225,4 +248,4 @@ def streaming_ohlcv(trades: DataFrame, duration: str = "1 minute", slide: str =
         F.col("volume").try_cast("long").alias("volume"))
 
 
-__all__ = ["ohlcv", "closed_by", "anomalies", "streaming_ohlcv", "earliest_open_start"]
+__all__ = ["ohlcv", "closed_by", "anomalies", "gaps", "streaming_ohlcv", "earliest_open_start"]

@@ -108,3 +108,20 @@ def encode_records(df: DataFrame, schema_json: str, schema_id: int,
     bad = (flagged.where(~F.col("_encodable")).drop("_encodable")
            .withColumn("reason", F.lit("null_field")))
     return good, bad
+
+
+def first_batch(messages: DataFrame, ranges: DataFrame, block: int = 64) -> DataFrame:
+    """Add the lowest ``batch_id`` that read each message's position; drop messages that none read.
+
+    ``ranges`` holds batch_id, topic_partition, first_offset and last_offset (inclusive); ranges
+    may repeat and overlap.  Both sides meet in blocks of offsets, so that a range is compared
+    with the messages near it only.
+    """
+    spans = (ranges.select(F.col("topic_partition").alias("_part"), "batch_id", "first_offset", "last_offset").distinct()
+             .where("first_offset <= last_offset")
+             .withColumn("_block", F.explode(F.sequence(F.expr(f"first_offset div {block}"), F.expr(f"last_offset div {block}")))))
+    inside = ((F.col("topic_partition") == F.col("_part")) & (F.expr(f"topic_offset div {block}") == F.col("_block"))
+              & F.col("topic_offset").between(F.col("first_offset"), F.col("last_offset")))
+    position = ["topic_partition", "topic_offset"]
+    batches = (messages.select(*position).join(spans, inside).groupBy(*position).agg(F.min("batch_id").alias("batch_id")))
+    return messages.join(batches, position)

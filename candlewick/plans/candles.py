@@ -13,7 +13,8 @@ from candlewick.operators import candles as C
 from candlewick.operators import watermark as WM
 from candlewick.operators.trades import POSITION, distinct_deliveries, valid_trades
 from candlewick.session import run_dir
-from candlewick.sinks.candles import append_candles, create_candles, read_candles, write_candles
+from candlewick.sinks.candles import (append_candles, compact_candles, correct_candles, create_candles,
+                                      read_candles, write_candles)
 from candlewick.sources.tables import trade_ticks
 
 ARRIVAL_ORDER = ("arrival_time", "topic_partition", "topic_offset")
@@ -51,7 +52,11 @@ def ohlcv_valid_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def candles_closed_final(spark: SparkSession, folder: str) -> DataFrame:
     """The candles one streaming pass would have emitted by its final watermark."""
-    ticks = trade_ticks(spark, folder)
+    return closed_candles(trade_ticks(spark, folder))
+
+
+def closed_candles(ticks: DataFrame) -> DataFrame:
+    """Candles of the windows closed by the last watermark, late trades included."""
     return C.closed_by(_candles(ticks),
                        F.timestamp_micros(WM.final_watermark_us(ticks)))
 
@@ -115,6 +120,30 @@ def candle_backfill(spark: SparkSession, folder: str, table: str | None = None)
     The days and tickers covered are replaced; by default the table is a new one.
     """
     table = table or f"{run_dir(spark, 'candle_backfill')}/market_candles"
-    create_candles(spark, table)
-    write_candles(ohlcv_sliding(spark, folder), table)
+    backfill_candles(trade_ticks(spark, folder), table)
     return read_candles(spark, table)
+
+
+def backfill_candles(ticks: DataFrame, table: str) -> None:
+    """Write the candles of all windows; those still open give way to the stream's when it closes them."""
+    create_candles(ticks.sparkSession, table)
+    write_candles(_candles(ticks), table, F.timestamp_micros(WM.final_watermark_us(ticks)))
+
+
+def restate_candles(ticks: DataFrame, table: str) -> DataFrame:
+    """Correct the candle table for trades that came too late for the stream; return what changed.
+
+    Afterwards all windows closed by the last watermark count every delivered trade.  Open windows
+    are left to the stream.
+    """
+    return correct_candles(closed_candles(ticks), table, run_dir(ticks.sparkSession, "candle_changes"))
+
+
+def compact_closed_days(ticks: DataFrame, table: str) -> DataFrame:
+    """Merge the small files of the candle table's days that the stream over ``ticks`` has closed."""
+    return compact_candles(ticks.sparkSession, table, F.timestamp_micros(WM.final_watermark_us(ticks)))
+
+
+def candle_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed outages: runs of 10-second slides at which a ticker that traded before and after has no candle."""
+    return C.gaps(trade_ticks(spark, folder).where(F.col("ticker").isNotNull()))

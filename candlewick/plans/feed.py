@@ -27,6 +27,11 @@ def feed_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return FD.normalize_feed(feed_messages(spark, folder), mode="PERMISSIVE").select(*FD.NORMALISED)
 
 
+def feed_trades_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades of the feed, each once, although a reconnect makes the exchange send some again."""
+    return FD.trades_once(feed_messages(spark, folder))
+
+
 def feed_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed feed messages, written to a quarantine table and returned."""
     bad = FD.feed_errors(feed_messages(spark, folder))

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from candlewick import schemas
 from candlewick.operators import candles as C
 from candlewick.operators import messages as M
+from candlewick.operators.quality import default_suite
+from candlewick.operators.routing import route_batches
 from candlewick.operators.trades import POSITION, distinct_deliveries
 from candlewick.session import run_dir
+from candlewick.sinks.trades import replace_batches, stored_trades
 from candlewick.sources import registry as R
-from candlewick.sources.tables import (schema_registry, sentiment_messages, trade_messages,
+from candlewick.sources.tables import (schema_registry, sentiment_messages, topic_batches, trade_messages,
                                        trade_ticks)
 from candlewick.sources.topic import read_topic, write_topic
 
@@ -143,6 +146,21 @@ def message_candles(spark: SparkSession, folder: str) -> DataFrame:
     return C.ohlcv(trade_decode(spark, folder), "1 minute", "10 seconds")
 
 
+def topic_reingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuild the accepted and dead-letter tables from the retained topic, in its first micro-batches.
+
+    ``topic_batches`` logs which positions each micro-batch read.  Messages that no batch read
+    stay out.  The tables' rows of these batches are replaced, all others kept.
+    """
+    root = root or run_dir(spark, "topic_reingest")
+    ranges = topic_batches(spark, folder)
+    text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
+    delivered = M.first_batch(trade_messages(spark, folder), ranges)
+    trades = M.project_trades(M.decode_payload(delivered, text, mode="PERMISSIVE"), keep=["batch_id", *POSITION])
+    replace_batches(route_batches(trades, default_suite()), ranges.select("batch_id").distinct(), root)
+    return stored_trades(spark, root)
+
+
 def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(spark, name)}/{name}"
     df.write.mode("errorifexists").parquet(path)

@@ -26,6 +26,21 @@ MESSAGES = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# The ingest job's log: positions that each micro-batch read, both offsets included.
+TOPIC_BATCHES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("first_offset", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+])
+
+# Symbols that the news vendor attached to a sentiment message.
+SENTIMENT_TICKERS = T.StructType([
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("topic_offset", T.LongType()),
+    T.StructField("ticker", T.StringType()),
+])
+
 # Raw exchange feed as received on the socket.
 FEED_MESSAGES = T.StructType([
     T.StructField("conn_id", T.LongType()),

@@ -43,6 +43,16 @@ def feed_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _conform(read_table(spark, folder, "feed_messages"), schemas.FEED_MESSAGES)
 
 
+def topic_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Which offsets of the trade topic each micro-batch read."""
+    return _conform(read_table(spark, folder, "topic_batches"), schemas.TOPIC_BATCHES)
+
+
+def sentiment_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbols that each news message is about."""
+    return _conform(read_table(spark, folder, "sentiment_tickers"), schemas.SENTIMENT_TICKERS)
+
+
 def schema_registry(spark: SparkSession, folder: str) -> DataFrame:
     return _conform(read_table(spark, folder, "schema_registry"), schemas.SCHEMA_REGISTRY)
 

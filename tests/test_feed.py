@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators import feed as FD
 from candlewick.plans import feed as P
@@ -62,6 +63,18 @@ CASES = [  # made-up feed messages
     ('{"e":"trade","s":"BTCUSDT","p":"42000.50","q":"3.9","E":1704067200123}', ("BTCUSDT", 42000.5, 3)),
     ('{"s":"btcusdt","p":1.5e2,"q":-2.5,"E":1}', ("btcusdt", 150.0, -2)),
     ('{"s":"X","p":"-1","q":"1E1","E":1}', ("X", -1.0, 10)),
+    ('{"s":"X","p":"1","q":"0.9999999999999999999999999e0","E":1}', ("X", 1.0, 0)),
+    ('{"s":"X","p":"1","q":"-12345.678e-2","E":1}', ("X", 1.0, -123)),
+    ('{"s":"X","p":"1","q":"0.00012e6","E":1}', ("X", 1.0, 120)),
+    ('{"s":"X","p":"1","q":"922337203685477580.79e1","E":1}', ("X", 1.0, 2 ** 63 - 1)),
+    ('{"s":"X","p":"1","q":"9223372036854775808e0","E":1}', None),
+    ('{"s":"X","p":"1","q":"5e-99999999999","E":1}', ("X", 1.0, 0)),
+    ('{"s":"X","p":"1","q":"0e99999999999","E":1}', ("X", 1.0, 0)),
+    ('{"s":"X","p":"1","q":"1e99","E":1}', None),
+    (' {"s":"X","p":"1","q":"1","E":1,"tags":["]","}"]} \n', ("X", 1.0, 1)),
+    ('{"s":"X","p":"1","q":"1","E":1}]', None), ('{"s":"X","p":"1","q":"1","E":1}] garbage', None),
+    ('{"s":"X","p":"1","q":"1","E":1}],[{"s":"X","p":"1","q":"1","E":1}', None),
+    ('{"s":"X","p":"1","q":"1","E":1}}', None), ('{"s":"X","p":"1","q":"1","E":1},"a":1}', None),
     ("not json", None), ('{"result":null,"id":1}', None), ("ping", None),
     ('{"s":"X","p":"1","E":1}', None), ('{"s":"X","p":"1","q":"1","E":"1"}', None),
     ('{"s":"X","p":"1","q":"1","E":1', None), ('{"s":1,"p":"1","q":"1","E":1}', None),
@@ -82,7 +95,7 @@ def test_feed_message_cases(spark, text, want):
 
 def test_failfast_stops_on_a_malformed_message(spark):
     df = spark.createDataFrame([(1, 0, "ping")], "conn_id long, recv_seq long, value string")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="malformed feed message"):
         FD.normalize_feed(df, mode="FAILFAST").collect()
 
 
@@ -114,3 +127,27 @@ def test_zero_size_trades_add_up(spark, sf_small):
                                       ("feed_to_candles", ["window_start", "ticker"])])
 def test_feed_jobs_match_duckdb_sql(spark, sf_odd, name, key):
     assert compare(getattr(P, name)(spark, sf_odd), duckdb_sql(name), sf_odd, key) == []
+
+
+def _once(messages):
+    """The messages kept when each trade counts once, by plain Python."""
+    kept, seen = set(), set()
+    for r in sorted(messages, key=lambda r: (r.received_at, r.conn_id, r.recv_seq)):
+        trade = _plain_parse(r.value)
+        if trade:
+            t = json.loads(r.value).get("t")
+            known = isinstance(t, int) and not isinstance(t, bool) and -2 ** 63 <= t < 2 ** 63
+            if not known or (t, trade) not in seen:
+                kept.add((r.conn_id, r.recv_seq, t if known else None))
+            seen.add((t, trade))
+    return kept
+
+
+def test_trades_count_once(spark, sf_odd):
+    feed = spark.read.parquet(f"{sf_odd}/feed_messages.parquet")
+    got = [tuple(r)[:3] for r in FD.trades_once(feed).collect()]
+    assert len(got) == len(set(got)) and set(got) == _once(feed.distinct().collect())
+    later = feed.select((F.col("conn_id") + 10 ** 6).alias("conn_id"), "recv_seq",
+                        (F.col("received_at") + F.expr("interval 9 days")).alias("received_at"), "value")
+    assert {t for t in (tuple(r)[:3] for r in FD.trades_once(feed.union(later)).collect()) if t[2] is not None} == \
+        {t for t in got if t[2] is not None}
