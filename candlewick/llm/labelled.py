@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 from candlewick.llm.tasks import column
 from candlewick.llm.words import Texts
 
-LONGEST = 20_000  # bytes of a training text
+LONGEST = 20_000  # characters of a training text
+MOST_VALUES = 100  # different labels
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, per_label: int,
                    id: str = "doc_id", text: str = "text") -> pa.Table:
     """Up to ``per_label`` texts of each value of ``label`` (a column of ``labels``), on the driver.
 
-    Rows are chosen by a hash of their id.  Longer texts than LONGEST are left to scoring.
+    Rows are chosen by a hash of their id.  Of a text longer than LONGEST, a window of that length
+    is learned from, at a place that the hash gives.  More than MOST_VALUES labels are an error.
     """
     rows = labels.select(column(id).alias("id"), label.cast("int").alias("label")).dropna().distinct()
-    values = sorted(r[0] for r in rows.select("label").distinct().limit(100).collect())
+    values = sorted(r[0] for r in rows.select("label").distinct().limit(MOST_VALUES + 1).collect())
+    if len(values) > MOST_VALUES:
+        raise ValueError(f"more than {MOST_VALUES} different labels")
     chosen = None
     for value in values:
         some = rows.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_label)
@@ -28,8 +32,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, per_label:
     if chosen is None:
         return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())})
     texts = docs.select(column(id).alias("id"), column(text).cast("string").alias("text"))
-    return (texts.where(F.octet_length("text") <= LONGEST).join(F.broadcast(chosen), "id")
-            .groupBy("id", "label").agg(F.min("text").alias("text")).orderBy(F.xxhash64("id"), "id", "label")
+    room = F.char_length("text") - LONGEST
+    window = F.when(room > 0, F.substring("text", F.pmod(F.xxhash64("id"), room + 1).cast("int") + 1, F.lit(LONGEST)))
+    return (texts.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "id")
+            .groupBy("id", "label").agg(F.min(F.coalesce(window, "text")).alias("text")).orderBy(F.xxhash64("id"), "id", "label")
             .select("text", "label").toArrow())
 
 

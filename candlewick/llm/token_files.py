@@ -28,6 +28,7 @@ from candlewick.llm.words import slices
 BLOCK = 1 << 16
 PLANES = 4
 MAGIC = 0x53454E414C50  # "PLANES"
+NO_ID = -2**63  # stands for a null id in the files
 
 
 class Writer:
@@ -106,10 +107,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 1
 
     ``folder`` must be a place that all executors reach.  Returns the stored list of files:
     part (their order), file and n_tokens.  Only files on this list count: a task that runs
-    twice leaves a second file that no list names.  A null id is written as -1 and comes
+    twice leaves a second file that no list names.  A null id is written as NO_ID and comes
     first; a null text is empty.
     """
-    source = (docs.select(F.coalesce(column(id).cast("long"), F.lit(-1)).alias("id"),
+    source = (docs.select(F.coalesce(column(id).cast("long"), F.lit(NO_ID)).alias("id"),
                           column(text).cast("string").alias("text"), F.monotonically_increasing_id().alias("row_id"))
               .repartitionByRange("id", "row_id").sortWithinPartitions("id", "row_id")
               .select("id", "text", F.spark_partition_id().alias("part")))
@@ -149,9 +150,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 if rows:
                     yield _batch(rows)
 
-    # A file is read by one task; the list itself is short.
-    return (placed.repartition(F.col("file")).mapInArrow(read, "id long, start long, n_tokens long, ids_crc32 long")
-            .withColumn("id", F.when(F.col("id") >= 0, F.col("id"))))
+    # One task for each file: a given number of partitions is not merged.
+    return (placed.repartition(max(1, files.count())).mapInArrow(read, "id long, start long, n_tokens long, ids_crc32 long")
+            .withColumn("id", F.when(F.col("id") != NO_ID, F.col("id"))))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
