@@ -15,13 +15,14 @@ from candlewick import schemas
 from candlewick.operators import feed as FD
 from candlewick.operators.routing import ROUTED_COLUMNS
 from candlewick.operators.trades import TRADE_COLUMNS
+from candlewick.plans.candles import ohlcv_tumbling
 from candlewick.plans.messages import SENTIMENT_FIELDS, SENTIMENT_SCHEMA_ID, TRADE_SCHEMA_ID
 from candlewick.session import run_dir
 from candlewick.sinks.candles import read_candles
 from candlewick.sinks.tables import DAY, read_partitioned
 from candlewick.sinks.trades import read_routed
 from candlewick.sources import registry as R
-from candlewick.sources.tables import schema_registry, stream_table
+from candlewick.sources.tables import schema_registry, sentiment_tickers, stream_table
 from candlewick.streaming import jobs as J
 
 RUN = J.AVAILABLE_NOW
@@ -51,6 +52,15 @@ def sentiment_decode_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/sentiment")
 
 
+def sentiment_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """News scores per ticker and minute from the sentiment topic, each beside that minute's candle."""
+    base = run_dir(spark, "sentiment_by_ticker")
+    text = R.schema_json(schema_registry(spark, folder), SENTIMENT_SCHEMA_ID)
+    J.drain(J.start_ticker_scores(stream_table(spark, folder, "sentiment_messages", schemas.MESSAGES), text,
+                                  sentiment_tickers(spark, folder), f"{base}/scores", f"{base}/checkpoint", RUN))
+    return J.sentiment_per_minute(read_partitioned(spark, f"{base}/scores", J.SCORES, [DAY]), ohlcv_tumbling(spark, folder))
+
+
 def feed_normalize_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The exchange feed normalised continuously."""
     base = run_dir(spark, "feed_normalize_stream")

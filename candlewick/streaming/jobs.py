@@ -17,8 +17,10 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from candlewick.functions.time import MICROS, floor_to, to_micros
 from candlewick.operators import candles as C
 from candlewick.operators import feed as FD
 from candlewick.operators import messages as M
@@ -26,11 +28,19 @@ from candlewick.operators import quality as Q
 from candlewick.operators.trades import POSITION, TRADE_COLUMNS, distinct_deliveries, is_valid_trade
 from candlewick.operators.routing import AUDIT_NAMES, route_batches
 from candlewick.sinks.candles import append_candles, create_candles, register_candle_table
-from candlewick.sinks.tables import DAY, append_new, with_day
+from candlewick.sinks.tables import DAY, append_new, create_folder, with_day
 from candlewick.sinks.trades import create_trades, register_trade_tables, write_routed
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "10 seconds"
+SCORES = T.StructType([
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("topic_offset", T.LongType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("sentiment_score", T.FloatType()),
+    T.StructField(DAY, T.DateType()),
+])
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -137,7 +147,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, checks: Sequence[Q.
 
     An empty batch is skipped.  Rows already stored (same topic position) are
     not appended again, so replaying a batch id after a failure adds nothing.
-    The per-batch counts go to ``audit_log``, overwritten per job and batch id:
+    The per-batch counts go to ``audit_log``, one row per job and batch id, by day of writing:
     batch ids start again with each new checkpoint, so ``job`` tells runs apart.
     """
     if "batch_id" not in batch.columns:
@@ -153,9 +163,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, checks: Sequence[Q.
                              counted=F.coalesce(is_valid_trade(), F.lit(False)),
                              names=AUDIT_NAMES)
             delivered = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("delivered"))
-            (counts.join(delivered, "batch_id").withColumn("job", F.lit(job))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("job", "batch_id").parquet(audit_log))
+            rows = counts.join(delivered, "batch_id").withColumn("job", F.lit(job)).withColumn(DAY, F.current_date())
+            append_new(rows, audit_log, ["job", "batch_id"], [DAY], ordered="batch_id")
     finally:
         batch.unpersist()
 
@@ -193,3 +202,35 @@ def start_valid_trades(ticks: DataFrame, sink: str, checkpoint: str,
     writer = (ticks.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: keep_valid_batch(df, sink)))
     return with_trigger(writer, trigger).start()
+
+
+def score_tickers(batch: DataFrame, tickers: DataFrame, table: str) -> None:
+    """Store the score of each decoded message once for every ticker that it is about."""
+    tags = tickers.where(F.col("ticker").isNotNull()).distinct()
+    scores = with_day(batch.join(tags, POSITION), "created_at").select(*SCORES.names)
+    append_new(scores, table, [*POSITION, "ticker"], [DAY], schema=SCORES, prune_on=DAY, ordered="topic_offset")
+
+
+def start_ticker_scores(messages: DataFrame, schema_json: str, tickers: DataFrame, table: str, checkpoint: str,
+                        trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Decode the sentiment topic continuously into a table of scores per message and ticker.
+
+    Undecodable messages are left out.  There is no watermark, so no message is too late;
+    ``sentiment_per_minute`` sums up what the table holds at any time.
+    """
+    create_folder(messages.sparkSession, table)
+    decoded = (M.decode_payload(messages, schema_json, mode="PERMISSIVE").where(F.col("record").isNotNull())
+               .select(*POSITION, "record.created_at", "record.sentiment_score"))
+    writer = (decoded.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, epoch: score_tickers(df, tickers, table)))
+    return with_trigger(writer, trigger).start()
+
+
+def sentiment_per_minute(scores: DataFrame, candles: DataFrame) -> DataFrame:
+    """Messages, scores and their mean per ticker and minute, beside the candle of that minute, if any."""
+    minute = F.timestamp_micros(floor_to(to_micros("created_at"), MICROS["minute"]))
+    score = F.when(~F.isnan("sentiment_score"), F.col("sentiment_score").cast("double"))
+    counts = scores.groupBy(minute.alias("window_start"), "ticker").agg(
+        F.count(F.lit(1)).alias("messages"), F.count(score).alias("scored"), F.avg(score).alias("mean_score"))
+    return (counts.join(candles, ["window_start", "ticker"], "left")
+            .select("window_start", "ticker", "messages", "scored", "mean_score", "open", "high", "low", "close", "volume"))
