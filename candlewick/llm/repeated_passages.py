@@ -166,7 +166,9 @@ def _repeated(stretches: DataFrame) -> DataFrame:
     sizes = stretches.groupBy("gram").agg(F.count("*").alias("size"))
     sized = settled(stretches.join(sizes, "gram"), "stretches")
     tasks = sized.count() // PER_TASK + 1
-    small = (sized.where(F.col("size") <= LARGE).groupBy(F.pmod(F.xxhash64("gram"), F.lit(tasks)))
+    # A given number of partitions is not merged: sorting takes far longer than these rows' size suggests.
+    small = (sized.where(F.col("size") <= LARGE).withColumn("task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
+             .repartition(tasks // 10 + 1, "task").groupBy("task")
              .applyInArrow(_sorted, "stretch long, string int"))
     hashed = (sized.where(F.col("size") > LARGE).select("gram", "stretch", "before", "after", "times")
               .mapInArrow(_hashed, "stretch long, string int, hash long, times long"))
