@@ -64,7 +64,7 @@ def parse_trade(value: Column | str, with_id: bool = False) -> Column:
     price = p_text.try_cast("double")
     # Without an exponent, the digits after the point go before any number is rounded.
     whole = F.regexp_replace(q_text, r"^([+-]?)([0-9]*)[.][0-9]*$", "$10$2")
-    size = F.when(q_text.rlike("[eE]"), _whole_part(q_text)).otherwise(
+    size = F.when(q_text.rlike("[eE]"), F.element_at(F.transform(F.array(q_text), _whole_part), 1)).otherwise(
         F.coalesce(whole.try_cast("decimal(38,18)").try_cast("long"), whole.try_cast("double").try_cast("long")))
     epoch = F.when(te.isin(*INTEGER_TYPES), F.try_variant_get(ve, "$", "long"))
     millis = F.when(epoch.between(*EPOCH_MILLIS), epoch)
