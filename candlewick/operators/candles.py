@@ -97,14 +97,15 @@ def earliest_open_start(watermark_us: Column, duration: str | int, slide: str |
 def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int = "10 seconds",
           order_by: Sequence[str] = DEFAULT_ORDER, key: str = "ticker",
           event_time: str = "timestamp", distinct_on: Sequence[str] | None = None,
-          cuts: DataFrame | None = None) -> DataFrame:
+          cuts: DataFrame | None = None, with_batch: bool = False) -> DataFrame:
     """Candles per (window, key) over all rows with an event time.
 
     Windows are [start, start + duration) with start a multiple of ``slide``
     since the epoch.  ``distinct_on`` names the columns identifying a row, so
     replayed copies count once.  ``cuts`` (batch_id, earliest_start in epoch
     microseconds) drops a batch's rows from every window starting before its
-    cut, which is how a watermark treats late trades.
+    cut, which is how a watermark treats late trades.  ``with_batch``, which needs
+    ``cuts``, adds ``last_batch``: the highest batch with a row in the candle.
     """
     d, s = micros(duration), micros(slide)
     pane_size = gcd(d, s)
@@ -152,9 +153,10 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
     windows = (panes.where(F.col("_from") <= last_start)
                .withColumn("_start", F.explode(F.sequence(F.col("_from"), last_start,
                                                           F.lit(s).cast("long")))))
+    batch = ["last_batch"] if with_batch else []
     candles = windows.groupBy(key, "_start").agg(
         first, last, F.max("_high").alias("high"), F.min("_low").alias("low"),
-        F.sum("_volume").alias("volume"))
+        F.sum("_volume").alias("volume"), *[F.max("batch_id").alias(c) for c in batch])
     if packed is None:
         open_, close = F.col("_first.p").alias("open"), F.col("_last.p").alias("close")
     elif cuts is None:
@@ -166,7 +168,7 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
         F.timestamp_micros(F.col("_start") + F.lit(d)).alias("window_end"),
         F.col(key).alias("ticker") if key != "ticker" else F.col("ticker"),
         open_, F.col("high"), F.col("low"), close,
-        F.col("volume").try_cast("long").alias("volume"))
+        F.col("volume").try_cast("long").alias("volume"), *batch)
 
 
 def closed_by(candles: DataFrame, watermark: Column) -> DataFrame:

@@ -15,15 +15,16 @@ from candlewick import schemas
 from candlewick.operators import feed as FD
 from candlewick.operators.routing import ROUTED_COLUMNS
 from candlewick.operators.trades import TRADE_COLUMNS
-from candlewick.plans.candles import ohlcv_tumbling
+from candlewick.plans.candles import ohlcv_tumbling, replayed_candles
 from candlewick.plans.messages import SENTIMENT_FIELDS, SENTIMENT_SCHEMA_ID, TRADE_SCHEMA_ID
 from candlewick.session import run_dir
 from candlewick.sinks.candles import read_candles
 from candlewick.sinks.tables import DAY, read_partitioned
 from candlewick.sinks.trades import read_routed
 from candlewick.sources import registry as R
-from candlewick.sources.tables import schema_registry, sentiment_tickers, stream_table
+from candlewick.sources.tables import schema_registry, sentiment_tickers, stream_table, trade_ticks
 from candlewick.streaming import jobs as J
+from candlewick.streaming import live
 
 RUN = J.AVAILABLE_NOW
 
@@ -101,6 +102,21 @@ def candle_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_candles(spark, f"{base}/market_candles")
 
 
+def live_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles of closed and open windows, as they stand once all delivered batches have been read."""
+    root = run_dir(spark, "live_candles")
+    J.drain(live.start_live_candles(stream_table(spark, folder, "trade_ticks", schemas.TRADE_TICKS), root, RUN))
+    return (live.read_live_candles(spark, root)
+            .select("window_start", "window_end", "ticker", "open", "high", "low", "close", "volume", "closed", "last_batch"))
+
+
+def late_trade_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows that miss trades which came too late, from the table that catches these trades."""
+    root = run_dir(spark, "late_trade_capture")
+    J.drain(live.start_late_trades(stream_table(spark, folder, "trade_ticks", schemas.TRADE_TICKS), root, RUN))
+    return live.candle_losses(live.read_late_trades(spark, root), replayed_candles(trade_ticks(spark, folder)))
+
+
 def trade_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Validated ingest from the trade topic into the accepted and dead-letter tables."""
     base = run_dir(spark, "trade_ingest_stream")

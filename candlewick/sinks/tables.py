@@ -58,6 +58,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``; none if it is absent."""
+    hpath, fs = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; only for folders that the calling job has written itself."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def _partition_fields(partition_cols: Sequence[str]) -> list[T.StructField]:
     types = {DAY: T.DateType(), TICKER_PART: T.StringType(), "batch_id": T.LongType()}
     return [T.StructField(c, types.get(c, T.StringType())) for c in partition_cols]
