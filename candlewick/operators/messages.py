@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -110,6 +111,30 @@ def encode_records(df: DataFrame, schema_json: str, schema_id: int,
     return good, bad
 
 
+def field_names(schema_json: str) -> list[str]:
+    return [f.name for f in avro.parse_record(schema_json)]
+
+
+def upgrade_messages(decoded: DataFrame, schemas: dict[int, str], newest: int) -> DataFrame:
+    """Write the records of ``decode_by_header`` under the schema ``newest``, in the column ``value``.
+
+    ``decoded`` has all fields of that schema.  A field that a message's own schema lacks gets its
+    default; a schema without one can't take over older messages, which is an error.  Messages
+    under the newest schema keep their bytes.
+    """
+    known = {i: {f.name for f in avro.parse_record(text)} for i, text in avro.supported(schemas).items()}
+    for field in json.loads(schemas[newest])["fields"]:
+        name = field["name"]
+        lacking = [i for i, names in known.items() if name not in names]
+        if lacking and "default" not in field:
+            raise ValueError(f"field {name!r} is new and has no default")
+        if lacking and field["default"] is not None:
+            decoded = decoded.withColumn(name, F.when(F.col("schema_id").isin(lacking), F.lit(field["default"]))
+                                         .otherwise(F.col(name)))
+    encoded = avro.encode(decoded, schemas[newest], schema_id=newest, into="_newest")
+    return encoded.withColumn("value", F.when(F.col("schema_id") == newest, F.col("value")).otherwise(F.col("_newest"))).drop("_newest")
+
+
 def first_batch(messages: DataFrame, ranges: DataFrame, block: int = 64) -> DataFrame:
     """Add the lowest ``batch_id`` that read each message's position; drop messages that none read.
 

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from candlewick import schemas
 from candlewick.operators import candles as C
 from candlewick.operators import messages as M
-from candlewick.operators.quality import default_suite
+from candlewick.operators.prices import moves_after
+from candlewick.operators.quality import default_suite, price_range
 from candlewick.operators.routing import route_batches
 from candlewick.operators.trades import POSITION, distinct_deliveries
+from candlewick.plans.ingest import valid_trades
 from candlewick.session import run_dir
 from candlewick.sinks.trades import replace_batches, stored_trades
 from candlewick.sources import registry as R
-from candlewick.sources.tables import (schema_registry, sentiment_messages, topic_batches, trade_messages,
-                                       trade_ticks)
+from candlewick.sources.tables import (schema_registry, sentiment_messages, sentiment_tickers, topic_batches,
+                                       trade_messages, trade_ticks)
 from candlewick.sources.topic import read_topic, write_topic
 
 TRADE_SCHEMA_ID = 1
@@ -78,6 +80,33 @@ def decode_by_schema_id(spark: SparkSession, folder: str) -> DataFrame:
                     *schemas.TRADE_FIELDS, F.col("trade_id").cast("long").alias("trade_id")))
 
 
+def topic_schema_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade topic rewritten under its newest schema, at the same positions, as a topic of its own.
+
+    Jobs that decode every message with the latest schema can then read old messages too.
+    Undecodable messages go to a quarantine table with the reason.
+    """
+    base = run_dir(spark, "topic_schema_upgrade")
+    registry = schema_registry(spark, folder)
+    newest = R.latest_schema(registry).where(F.col("subject") == TRADE_SUBJECT).first()
+    versions = R.subject_schemas(registry, TRADE_SUBJECT)
+    decoded = M.decode_by_header(trade_messages(spark, folder), versions, M.field_names(newest["schema_json"]))
+    (decoded.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "value")
+     .write.mode("errorifexists").parquet(f"{base}/quarantine"))
+    upgraded = M.upgrade_messages(decoded.where(F.col("reason").isNull()), versions, newest["schema_id"])
+    write_topic(upgraded.select(*POSITION, "broker_time", "value").sort(*POSITION), f"{base}/topic")
+    return read_topic(spark, f"{base}/topic").select(*POSITION, "value")
+
+
+def news_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How each ticker's price moved in the 15 minutes after news about it, beside the news' score."""
+    tags = sentiment_tickers(spark, folder).distinct()
+    news = (sentiment_decode(spark, folder).where(F.col("created_at").isNotNull()).join(tags, POSITION)
+            .select(*POSITION, "ticker", "source", "sentiment_score", "created_at"))
+    usable = valid_trades(spark, folder).where(F.col("timestamp").isNotNull() & ~price_range().broken())
+    return moves_after(news, usable)
+
+
 def encodable_trades(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Distinct delivered trades as framed schema-1 messages, and the rows left out.
 

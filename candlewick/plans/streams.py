@@ -23,6 +23,7 @@ from candlewick.sinks.tables import DAY, read_partitioned
 from candlewick.sinks.trades import read_routed
 from candlewick.sources import registry as R
 from candlewick.sources.tables import schema_registry, sentiment_tickers, stream_table, trade_ticks
+from candlewick.sources.topic import stream_topic
 from candlewick.streaming import jobs as J
 from candlewick.streaming import live
 
@@ -102,6 +103,19 @@ def candle_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_candles(spark, f"{base}/market_candles")
 
 
+def trades_from_latest(spark: SparkSession, topic: str, folder: str, root: str, run: int,
+                       max_messages: int | None = None) -> DataFrame:
+    """Read what came to the message folder ``topic`` since the first call with ``root``, or since the last one.
+
+    ``folder`` has the schema registry.  Returns all trades read so far, with the run that read them.
+    """
+    text = R.schema_json(schema_registry(spark, folder), TRADE_SCHEMA_ID)
+    messages = stream_topic(spark, topic, starting="latest", positions=f"{root}/positions")
+    J.drain(J.start_topic_trades(messages, text, f"{root}/trades", f"{root}/checkpoint", RUN, run, max_messages))
+    return (read_partitioned(spark, f"{root}/trades", J.TOPIC_TRADES, [DAY])
+            .select("topic_partition", "topic_offset", "run", *schemas.TRADE_FIELDS))
+
+
 def live_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Candles of closed and open windows, as they stand once all delivered batches have been read."""
     root = run_dir(spark, "live_candles")

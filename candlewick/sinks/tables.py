@@ -230,6 +230,11 @@ def register_table(spark: SparkSession, name: str, schema: T.StructType,
               f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{path}'")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table."""
+    return (spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"])
+
+
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Make partitions written by path visible through the catalog name."""
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

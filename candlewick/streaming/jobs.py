@@ -13,13 +13,15 @@ stopped, or ``"available-now"`` to drain the input present at start and stop.
 from __future__ import annotations
 
 import uuid
-from typing import Sequence
+from functools import reduce
+from typing import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from candlewick import schemas
 from candlewick.functions.time import MICROS, floor_to, to_micros
 from candlewick.operators import candles as C
 from candlewick.operators import feed as FD
@@ -42,6 +44,9 @@ SCORES = T.StructType([
     T.StructField(DAY, T.DateType()),
 ])
 
+TOPIC_TRADES = T.StructType([f for f in schemas.TRADE_TICKS.fields if f.name not in ("batch_id", "arrival_time")]
+                            + [T.StructField("run", T.IntegerType()), T.StructField(DAY, T.DateType())])
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     if trigger == AVAILABLE_NOW:
@@ -83,6 +88,42 @@ def start_decode(messages: DataFrame, schema_json: str, fields: Sequence[str], s
     return _file_sink(decoded, sink, checkpoint, trigger)
 
 
+def in_slices(batch: DataFrame, most: int) -> Iterator[DataFrame]:
+    """A micro-batch of messages in parts of at most ``most``, by rising offsets.
+
+    Each partition of the topic has its share of a part, of one message at least.
+    """
+    ranges = batch.groupBy("topic_partition").agg(F.min("topic_offset"), F.max("topic_offset")).collect()
+    width = max(1, most // max(1, len(ranges)))
+    for start in range(0, max((last - first + 1 for _, first, last in ranges), default=0), width):
+        inside = [(F.col("topic_partition") == part) & F.col("topic_offset").between(first + start, first + start + width - 1)
+                  for part, first, last in ranges if first + start <= last]
+        yield batch.where(reduce(lambda a, b: a | b, inside))
+
+
+def store_trades(batch: DataFrame, table: str, run: int, most: int | None) -> None:
+    """Append the decoded trades of a micro-batch that the table lacks, ``most`` at a time."""
+    batch = with_day(batch.withColumn("run", F.lit(run))).select(TOPIC_TRADES.names).persist()
+    try:
+        for part in in_slices(batch, most) if most else [batch]:
+            append_new(part, table, POSITION, [DAY], schema=TOPIC_TRADES, prune_on=DAY, ordered="topic_offset")
+    finally:
+        batch.unpersist()
+
+
+def start_topic_trades(messages: DataFrame, schema_json: str, table: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
+                       run: int = 1, max_messages: int | None = None) -> StreamingQuery:
+    """Decode the trade topic, permissively, into a table that also tells which ``run`` of the job read a message.
+
+    ``max_messages`` bounds how many are written at a time, however many have piled up.
+    """
+    create_folder(messages.sparkSession, table)
+    writer = (decoded_trade_stream(messages, schema_json, "PERMISSIVE").writeStream
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, epoch: store_trades(df, table, run, max_messages)))
+    return with_trigger(writer, trigger).start()
+
+
 def start_feed_normalize(feed: DataFrame, sink: str, checkpoint: str,
                          trigger: str = DEFAULT_TRIGGER, exchange: str = "BINANCE",
                          mode: str = "FAILFAST") -> StreamingQuery:
