@@ -117,6 +117,26 @@ def _linked(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[linked], "b": ids[label[linked]]})
 
 
+def _worth_comparing(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Classes that may be linked with one of another component: column c.
+
+    Two sets that are similar enough share one of their rarest shingles: of n shingles, those
+    that come first by frequency, one more than the set may lack in common with its partner.
+    Texts that have only a frequent template in common thus drop out.  Shingles that occur once
+    are the rarest and shared by none, so only their number matters.
+    """
+    shingles = (labelled.select("c", "l").distinct().join(sets, "c")
+                .select("c", "l", F.size("shingles").alias("n"), F.explode("shingles").alias("s")))
+    times = shingles.groupBy("s").agg(F.count("*").alias("times")).where("times > 1")
+    common = (shingles.join(times, "s").groupBy("c", "l", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("times", "s"))).alias("common")))
+    first = F.expr(f"cast(n - ceil(n * {percent} / 100.0) + 1 - (n - size(common)) as int)")
+    rare = (common.withColumn("first", first).where("first > 0")
+            .select("c", "l", F.explode(F.slice("common", 1, F.col("first"))).alias("rare")).select("c", "l", "rare.s"))
+    mixed = rare.groupBy("s").agg(F.min("l").alias("low"), F.max("l").alias("high")).where("low != high")
+    return rare.join(mixed, "s", "left_semi").select("c").distinct()
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                     percent: int = 85) -> DataFrame:
     """Group documents linked by a shingle-set similarity of ``percent`` % or more.
@@ -125,9 +145,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     consecutive words, or the whole of a shorter text.  Documents with one and the same set
     are reduced to one class before any comparison.  In each bucket all classes are first
     compared with one centre only, the class that shares most buckets with others.  Where this
-    leaves a centre's surroundings in several components, all their sets are compared in blocks
-    of bounded size that return a spanning set of links, so no link is lost and no list of all
-    pairs arises.
+    leaves a centre's surroundings in several components, the sets that share one of their rarest
+    shingles with another component are compared in blocks of bounded size that return a spanning
+    set of links, so no link is lost and no list of all pairs arises.
 
     Returns for each input row: ``id``, n_shingles, component_id (the least id that links
     reach) and kept (true where the two ids are equal).  Texts without words, and null texts,
@@ -162,8 +182,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     labelled = (members.join(centres, "bucket").select("d", "c").distinct()
                 .join(components(links).toDF("c", "l"), "c", "left").withColumn("l", F.coalesce("l", "c")))
-    unsettled = (labelled.groupBy("d").agg(F.count("*").alias("size"), F.min("l").alias("low"), F.max("l").alias("high"))
-                 .where("low != high and size > 2")
+    labelled = settled(labelled, "surroundings")
+    mixed = labelled.groupBy("d").agg(F.min("l").alias("low"), F.max("l").alias("high")).where("low != high")
+    labelled = labelled.join(mixed, "d", "left_semi")
+    labelled = settled(labelled.join(_worth_comparing(labelled, sets, percent), "c", "left_semi"), "unsettled")
+    unsettled = (labelled.groupBy("d").agg(F.count("*").alias("size"))
                  .select("d", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
     block, other = F.pmod(F.xxhash64("c"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rest = (labelled.join(unsettled, "d").select("d", "c", block.alias("i"), "blocks").join(sets, "c")

@@ -54,6 +54,19 @@ def test_near_duplicates_equal_all_pairs(spark):
             assert r["kept"] == (r["doc_id"] == r["component_id"])
 
 
+def test_copies_are_found_among_pages_with_one_template(spark):
+    """Pages share 140 words and have 60 of their own; every tenth has a copy with one other word."""
+    template = [f"t{i}" for i in range(140)]
+    rows = []
+    for i in range(600):
+        own = [f"p{i}w{j}" for j in range(60)]
+        rows.append((2 * i, " ".join(template + own)))
+        if i % 10 == 0:
+            rows.append((2 * i + 1, " ".join(template + own[:i // 10] + ["changed"] + own[i // 10 + 1:])))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_pipeline_drops_copies_from_a_similarity_of_80_percent(spark):
     rows = []
     for i, words in enumerate([54, 45]):  # one changed word leaves 45 of 55 shingles (82 %), and 36 of 46 (78 %)
