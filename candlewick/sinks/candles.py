@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from candlewick import schemas
 from candlewick.functions.time import MICROS
-from candlewick.sinks.tables import (DAY, MANY, TICKER_PART, append_new, clustered, create_folder, finish_rewrites, matching,
-                                     read_partitioned, register_table, replace_partitions, rewrite_partitions, with_day,
+from candlewick.sinks.tables import (DAY, MANY, TICKER_PART, append_new, clustered, create_folder, finish_rewrites, in_partitions,
+                                     matching, read_partitioned, register_table, replace_partitions, rewrite_partitions, with_day,
                                      with_ticker_part)
 
 LAST_OVERLAP = 50 * MICROS["second"]  # how far a day's last one-minute window reaches into the next day
@@ -74,7 +74,7 @@ def correct_candles(candles: DataFrame, path: str, report: str) -> DataFrame:
     changes = spark.read.parquet(report)
     if not changes.isEmpty():
         new = _stored_form(changes)
-        kept = matching(matching(_stored(spark, path), new, PARTITIONS), new, KEY, "left_anti")
+        kept = matching(in_partitions(_stored(spark, path), new, PARTITIONS), new, KEY, "left_anti")
         rewrite_partitions(kept.union(new.select(STORED.names)), path, PARTITIONS, small=True)
     return changes
 
@@ -97,7 +97,7 @@ def compact_candles(spark: SparkSession, path: str, watermark: Column) -> DataFr
         f"{DAY} date, candles long, files_before long")
     split = files().where(closed & (F.col("files") > 1))
     if not split.isEmpty():
-        rewrite_partitions(matching(_stored(spark, path), split, PARTITIONS), path, PARTITIONS, small=True)
+        rewrite_partitions(in_partitions(_stored(spark, path), split, PARTITIONS), path, PARTITIONS, small=True)
     after = files().groupBy(DAY).agg(F.sum("files").alias("files_after"))
     return before.join(after, DAY).select(DAY, "candles", closed.alias("closed"), "files_before", "files_after")
 

@@ -120,6 +120,14 @@ def matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: st
     return rows.join(keys, _same([F.col(c) for c in columns], [F.col(f"_other_{c}") for c in columns]), how)
 
 
+def in_partitions(rows: DataFrame, others: DataFrame, partition_cols: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows in partitions that ``others`` has rows in (with ``left_anti``: in other partitions).
+
+    The list of partitions goes to all tasks, so no partition is gathered in one of them.
+    """
+    return matching(rows, F.broadcast(others.select(*partition_cols).distinct()), partition_cols, how)
+
+
 def append_new(df: DataFrame, path: str, key: Sequence[str], partition_cols: Sequence[str],
                schema: T.StructType | None = None, prune_on: str | None = None,
                ordered: str | None = None, replaceable: str | None = None,
@@ -163,7 +171,7 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_cols: Seq
         found = df.join(old, _same([F.col(k) for k in key], [F.col(f"_old_{k}") for k in key]), "left").persist()
         better = found.where("_gives_way").select(df.columns)
         if not better.isEmpty():
-            kept = matching(matching(stored, better, partition_cols), better, key, "left_anti")
+            kept = matching(in_partitions(stored, better, partition_cols), better, key, "left_anti")
             rewrite_partitions(kept.select(df.columns).union(better), path, partition_cols, small=small)
         _write_parts(found.where(F.col("_gives_way").isNull()).select(df.columns), path, partition_cols, files)
     finally:

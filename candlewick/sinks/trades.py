@@ -13,8 +13,8 @@ from candlewick import schemas
 from candlewick.operators.quality import Check
 from candlewick.operators.routing import ROUTED_COLUMNS
 from candlewick.operators.trades import POSITION, stamp
-from candlewick.sinks.tables import (DAY, append_new, create_folder, finish_rewrites, matching, read_partitioned,
-                                     register_table, rewrite_partitions, with_day)
+from candlewick.sinks.tables import (DAY, append_new, create_folder, finish_rewrites, in_partitions, matching,
+                                     read_partitioned, register_table, rewrite_partitions, with_day)
 
 
 def write_routed(routed: DataFrame, root: str) -> None:
@@ -49,8 +49,8 @@ def release_dead_letters(spark: SparkSession, root: str, checks: Sequence[Check]
         append_new(released, root, POSITION, parts, schema=schema, prune_on=DAY, ordered="topic_offset",
                    within=F.col("destination") == "accepted")
         days = released.select(F.lit("dead_letter").alias("destination"), DAY).distinct()
-        left = matching(judged.where("destination = 'dead_letter'"), days, parts)
-        rewrite_partitions(left, root, parts, emptied=matching(days, left, parts, "left_anti"))
+        left = in_partitions(judged.where("destination = 'dead_letter'"), days, parts)
+        rewrite_partitions(left, root, parts, emptied=in_partitions(days, left, parts, "left_anti"))
     return _as_routed(judged)
 
 
@@ -65,9 +65,9 @@ def replace_batches(routed: DataFrame, batches: DataFrame, root: str) -> None:
     finish_rewrites(spark, root, schema, parts)
     new, stored = _ingested(routed), read_routed(spark, root).select(schema.names)
     held = matching(stored, batches, ["batch_id"]).select(*parts)
-    kept = matching(matching(stored, held.union(new.select(*parts)).distinct(), parts), batches, ["batch_id"], "left_anti")
+    kept = matching(in_partitions(stored, held.union(new.select(*parts)), parts), batches, ["batch_id"], "left_anti")
     rows = kept.union(new)
-    rewrite_partitions(rows, root, parts, emptied=matching(held.distinct(), rows, parts, "left_anti"))
+    rewrite_partitions(rows, root, parts, emptied=in_partitions(held.distinct(), rows, parts, "left_anti"))
 
 
 def _ingested(routed: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Plan shape checks: the properties the jobs rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators.quality import default_suite
 from candlewick.operators.routing import route_batches
 from candlewick.plans import candles as CP
 from candlewick.plans import ingest as IP
 from candlewick.plans import messages as MP
+from candlewick.sinks.tables import in_partitions
 from candlewick.sources.tables import trade_ticks
 
 
@@ -37,3 +39,15 @@ def test_no_explicit_broadcast_of_derived_tables(spark, sf_small):
     ticks = trade_ticks(spark, sf_small)
     for df in (route_batches(ticks, default_suite()), CP.replayed_candles(ticks), CP.late_trade_drops(spark, sf_small)):
         assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
+
+
+def test_rows_stay_where_they_are_when_matched_by_partition(spark):
+    rows = spark.range(0, 800, 1, 8).select("id", F.when(F.col("id") % 100 > 0, "monday").alias("day"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = in_partitions(rows, rows, ["day"]).groupBy(F.spark_partition_id()).count().collect()
+        assert [r["count"] for r in found] == [100] * 8
+        assert in_partitions(rows, rows.where("day is null"), ["day"], "left_anti").count() == 792
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
