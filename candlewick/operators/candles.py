@@ -150,11 +150,16 @@ def ohlcv(trades: DataFrame, duration: str | int = "1 minute", slide: str | int
         first_start = F.greatest(first_start, "earliest_start")
     panes = panes.withColumn("_from", first_start)
     last_start = floor_to(F.col("_pane"), s)
-    windows = (panes.where(F.col("_from") <= last_start)
-               .withColumn("_start", F.explode(F.sequence(F.col("_from"), last_start,
-                                                          F.lit(s).cast("long")))))
+    # Panes are shuffled once, to the spans of time that their windows start in, and only then
+    # copied to each window.  A span is long beside a window, so few panes belong to two.
+    span = 60 * s * -(-d // s)
+    spans = F.sequence(floor_to(F.col("_from"), span), floor_to(last_start, span), F.lit(span).cast("long"))
+    starts = F.sequence(F.greatest("_from", "_span"), F.least(last_start, F.col("_span") + F.lit(span - s)),
+                        F.lit(s).cast("long"))
+    windows = (panes.where(F.col("_from") <= last_start).withColumn("_span", F.explode(spans))
+               .repartition(key, "_span").withColumn("_start", F.explode(starts)))
     batch = ["last_batch"] if with_batch else []
-    candles = windows.groupBy(key, "_start").agg(
+    candles = windows.groupBy(key, "_span", "_start").agg(
         first, last, F.max("_high").alias("high"), F.min("_low").alias("low"),
         F.sum("_volume").alias("volume"), *[F.max("batch_id").alias(c) for c in batch])
     if packed is None:

@@ -41,6 +41,12 @@ def test_no_explicit_broadcast_of_derived_tables(spark, sf_small):
         assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
 
 
+def test_windows_are_formed_after_the_last_shuffle(spark, sf_small):
+    """Each pane is shuffled to its windows once, not once for each window."""
+    plan = _plan(CP.ohlcv_sliding(spark, sf_small))
+    assert 0 < plan.index("Generate explode(sequence(") < plan.index("Exchange")
+
+
 def test_rows_stay_where_they_are_when_matched_by_partition(spark):
     rows = spark.range(0, 800, 1, 8).select("id", F.when(F.col("id") % 100 > 0, "monday").alias("day"))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
