@@ -31,7 +31,7 @@ def _stored_form(candles: DataFrame, watermark: Column | None = None) -> DataFra
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
-    finish_rewrites(spark, path, STORED, PARTITIONS, small=True)
+    finish_rewrites(spark, path, STORED, PARTITIONS)
     return read_partitioned(spark, path, STORED, PARTITIONS).select(STORED.names)
 
 

@@ -146,7 +146,7 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_cols: Seq
     if not path_exists(spark, path):
         _write_parts(df, path, partition_cols)
         return
-    finish_rewrites(spark, path, schema or df.schema, partition_cols, small)
+    finish_rewrites(spark, path, schema or df.schema, partition_cols)
     # The new rows are read several times (bounds, key check, write), so keep them.
     df = df.persist()
     found = None
@@ -193,15 +193,14 @@ def rewrite_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]
     if emptied is not None:
         emptied.select(*partition_cols).distinct().write.parquet(f"{copy}/emptied")
     clustered(rows, partition_cols, MANY if small else None).write.partitionBy(*partition_cols).parquet(f"{copy}/rows")
-    _finish(spark, path, copy, rows.schema, partition_cols, small)
+    _finish(spark, path, copy, rows.schema, partition_cols)
     hpath, fs = _hadoop_path(spark, copy)
     fs.delete(hpath, True)
 
 
-def _finish(spark: SparkSession, path: str, copy: str, schema: T.StructType, partition_cols: Sequence[str],
-            small: bool) -> None:
-    rows = read_partitioned(spark, f"{copy}/rows", schema, partition_cols)
-    replace_partitions(clustered(rows, partition_cols, MANY if small else None), path, partition_cols)
+def _finish(spark: SparkSession, path: str, copy: str, schema: T.StructType, partition_cols: Sequence[str]) -> None:
+    # The copy's files hold one partition each, so they are written again without a shuffle.
+    replace_partitions(read_partitioned(spark, f"{copy}/rows", schema, partition_cols), path, partition_cols)
     if path_exists(spark, f"{copy}/emptied"):
         # One row for each emptied partition: days of a table, not data.
         none = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_cols]))
@@ -212,14 +211,13 @@ def _finish(spark: SparkSession, path: str, copy: str, schema: T.StructType, par
     fs.create(hpath).close()
 
 
-def finish_rewrites(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str],
-                    small: bool = False) -> None:
+def finish_rewrites(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str]) -> None:
     """Complete rewrites of the table that were stopped after their rows had been stored."""
     hpath, fs = _hadoop_path(spark, f"{path}/_rewrites")
     for status in fs.listStatus(hpath) if fs.exists(hpath) else []:
         copy = status.getPath().toString()
         if path_exists(spark, f"{copy}/rows/_SUCCESS") and not path_exists(spark, f"{copy}/_FINISHED"):
-            _finish(spark, path, copy, schema, partition_cols, small)
+            _finish(spark, path, copy, schema, partition_cols)
 
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:

@@ -8,6 +8,7 @@ from candlewick.operators.routing import route_batches
 from candlewick.plans import candles as CP
 from candlewick.plans import ingest as IP
 from candlewick.plans import messages as MP
+from candlewick.sinks import tables
 from candlewick.sinks.tables import in_partitions
 from candlewick.sources.tables import trade_ticks
 
@@ -57,3 +58,13 @@ def test_rows_stay_where_they_are_when_matched_by_partition(spark):
         assert in_partitions(rows, rows.where("day is null"), ["day"], "left_anti").count() == 792
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_rewrite_gathers_rows_by_partition_once(spark, tmp_path, monkeypatch):
+    gathered = []
+    clustered = tables.clustered
+    monkeypatch.setattr(tables, "clustered", lambda *a: gathered.append(a) or clustered(*a))
+    rows = spark.range(30).select("id", (F.col("id") % 3).cast("string").alias("part"))
+    tables.rewrite_partitions(rows, f"{tmp_path}/table", ["part"])
+    assert len(gathered) == 1
+    assert sorted(map(tuple, spark.read.schema(rows.schema).parquet(f"{tmp_path}/table").collect())) == sorted(map(tuple, rows.collect()))
