@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.llm import labelled, line_rules, token_files
+from candlewick.llm import labelled, line_rules, quality, token_files
 from tests.llm.rows import prose
 from tests.llm.test_corpora import WORD_BPE
 
@@ -21,6 +21,14 @@ def test_shared_lines_get_one_verdict_at_two_host_sizes(spark):
     assert all(kept[i] == (int(i[5:]) % 10 > 0) for i in kept)
 
 
+def test_quality_model_is_fitted_outside_the_calling_process(spark, monkeypatch):
+    rng = random.Random(22)
+    docs = spark.createDataFrame([(i, prose(rng, 30) + " #" * (i % 2 * 20)) for i in range(60)], "doc_id long, text string")
+    monkeypatch.setattr(quality, "features", None)  # for this process only
+    graded = quality.grade_documents(docs, docs.selectExpr("doc_id", "1 - doc_id % 2 grade"), F.col("grade"))
+    assert all(r["kept"] == (r["row"]["doc_id"] % 2 == 0) for r in graded.collect())
+
+
 def test_long_texts_are_learned_from_by_a_window(spark):
     docs = spark.createDataFrame([(1, "a" * 50_000), (2, "b" * 10), (3, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
