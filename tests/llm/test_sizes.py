@@ -21,6 +21,25 @@ def test_shared_lines_get_one_verdict_at_two_host_sizes(spark):
     assert all(kept[i] == (int(i[5:]) % 10 > 0) for i in kept)
 
 
+def test_what_is_left_without_shared_lines_has_to_pass_all_rules(spark):
+    """Each text passes as a whole, since the long menu thins out what is wrong with the rest."""
+    rng = random.Random(21)
+    menu, phrase, line = prose(rng, 60), prose(rng, 10), prose(rng, 3)
+    rest = {"good": prose(rng, 40),
+            "repeated words": f"{phrase} {phrase} {prose(rng, 15)}",
+            "symbols": prose(rng, 40) + " #" * 5,
+            "repeated lines": "\n".join([line] * 4 + [prose(rng, 15) for _ in range(3)]),
+            "long words": " ".join(["ab" * 12] * 6 + [prose(rng, 5)] + ["xy" * 12] * 6 + [prose(rng, 5)]),
+            "short words": " ".join(f"{chr(97 + i)} {i}" for i in range(20)),
+            "few words": prose(rng, 19)}
+    rows = [(name, f"{menu}\n{text}\n") for name, text in rest.items()]
+    docs = spark.createDataFrame(rows, "doc_id string, text string").withColumn("source", F.lit("host"))
+    got = {r["doc_id"]: r for r in line_rules.shared_line_rules(docs, min_left=0.2).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert {r["n_removed_words"] for r in got.values()} == {60}
+    assert [name for name in rest if got[name]["kept"]] == ["good"]
+
+
 def test_quality_model_is_fitted_outside_the_calling_process(spark, monkeypatch):
     rng = random.Random(22)
     docs = spark.createDataFrame([(i, prose(rng, 30) + " #" * (i % 2 * 20)) for i in range(60)], "doc_id long, text string")
