@@ -7,12 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from candlewick.llm import near_duplicates, packing, quality, sharding, token_files, toxicity
+from candlewick.llm import near_duplicates, packing, quality, sharding, token_files, tokens, toxicity
+from candlewick.llm.tasks import per_text
 from tests.llm.rows import empty_documents, odd_documents, prose
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -154,6 +156,35 @@ def test_packing_loses_nothing_and_pads_little(spark):
     assert sum(covered.values()) > 0.98 * 1024 * len(sequences)
 
 
+def test_encoder_forgets_rare_pieces_and_keeps_frequent_ones(monkeypatch):
+    learned, learn = collections.Counter(), tokens._learn
+
+    def counted(tokenizer, known, pieces, kind):
+        learned.update(pieces)
+        learn(tokenizer, known, pieces, kind)
+
+    monkeypatch.setattr(tokens, "_learn", counted)
+    tokens._encoder.cache_clear()
+    for i in range(8):
+        # Words made up for the test, each of them once.
+        rare = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) + "q" for n in range(i * 40_000, (i + 1) * 40_000)]
+        text = "so the " + " ".join(rare)
+        ids, _ = tokens.encode(pa.array([text]), WORD_BPE, 1)
+        assert len(tokens._encoder(WORD_BPE)[1]) <= 250_000
+    assert ids.tolist() == _ids(text, 1)
+    assert len(learned) > 300_000 and learned[" the"] == 1
+
+
+def test_kept_text_goes_to_the_workers_once(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, None), (3, "")], "doc_id long, text string")
+    size = lambda t: [pa.array([len(x or "") for x in t.to_pylist()], pa.int64())]
+    whole, named = per_text(docs, size, "n long"), per_text(docs, size, "n long", keep=["doc_id"])
+    assert sorted((r["row"]["doc_id"], r["row"]["text"], r["n"]) for r in whole.collect()) == [(1, "one two", 7), (2, None, 0), (3, "", 0)]
+    assert sorted((r["row"]["doc_id"], r["n"]) for r in named.collect()) == [(1, 7), (2, 0), (3, 0)]
+    sent = lambda df: df._jdf.queryExecution().analyzed().children().head().output().size()
+    assert (sent(whole), sent(named)) == (1, 2)
+
+
 def test_fullest_choice_equals_trying_all():
     rng = random.Random(11)
     for _ in range(60):
