@@ -44,7 +44,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lay the documents' tokens into sequences of up to 1024."""
-    return packing.pack(docs, corpus_queries.tokenizer_file("byte_bpe_50k.json"))
+    # Executors still hold memory of the stages before, so workers remember fewer words.
+    return packing.pack(docs, corpus_queries.tokenizer_file("byte_bpe_50k.json"), remembered=250_000)
 
 
 STAGES = [

@@ -169,7 +169,7 @@ def test_encoder_forgets_rare_pieces_and_keeps_frequent_ones(monkeypatch):
         # Words made up for the test, each of them once.
         rare = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) + "q" for n in range(i * 40_000, (i + 1) * 40_000)]
         text = "so the " + " ".join(rare)
-        ids, _ = tokens.encode(pa.array([text]), WORD_BPE, 1)
+        ids, _ = tokens.encode(pa.array([text]), WORD_BPE, 1, remembered=250_000)
         assert len(tokens._encoder(WORD_BPE)[1]) <= 250_000
     assert ids.tolist() == _ids(text, 1)
     assert len(learned) > 300_000 and learned[" the"] == 1
